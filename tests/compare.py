@@ -16,11 +16,19 @@ TABLES = ["user_behavior", "visit_actions", "city_info", "products", "access_lin
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over views of the tables. When the SQL names the column
+    ``seq``, every view also carries ``seq``, the row's position in its file."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    ordered = "seq" in sql
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if not os.path.exists(path):
+            continue
+        if ordered:
+            con.execute(f"CREATE VIEW {name} AS SELECT * EXCLUDE (file_row_number), file_row_number AS seq "
+                        f"FROM read_parquet('{path}', file_row_number = true)")
+        else:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
