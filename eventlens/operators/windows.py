@@ -130,3 +130,24 @@ def top_n_per_window(counts: DataFrame, window: str, item: str, count: str, n: i
     keep ranks 1 to ``n`` (Spark applies the limit per task before sorting)."""
     w = Window.partitionBy(window).orderBy(F.col(count).desc(), F.col(item).asc())
     return counts.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def keyed_running_sums(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
+                       bucket: Column) -> DataFrame:
+    """Add running sums (rows frame, current row included) of each
+    ``values[name]`` per key in ``order``. ``bucket`` must not decrease along
+    ``order``; each (key, bucket) is one window partition and a small table of
+    per-bucket totals carries the earlier buckets in, so a hot key is summed
+    by many tasks."""
+    ranged = df.withColumn("_bkt", bucket)
+    per = ranged.groupBy(*keys, "_bkt").agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(*keys, "_bkt", *[F.sum(f"_t_{n}").over(wb).alias(f"_c_{n}") for n in values])
+    wr = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged
+    for n, v in values.items():
+        out = out.withColumn(f"_i_{n}", F.sum(v).over(wr))
+    out = out.join(carry, [*keys, "_bkt"], "left")
+    for n in values:
+        out = out.withColumn(n, F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + F.coalesce(F.col(f"_i_{n}"), F.lit(0)))
+    return out.drop("_bkt", *[f"_i_{n}" for n in values], *[f"_c_{n}" for n in values])
