@@ -151,3 +151,23 @@ def keyed_running_sums(df: DataFrame, keys: list[str], order: list[Column], valu
     for n in values:
         out = out.withColumn(n, F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + F.coalesce(F.col(f"_i_{n}"), F.lit(0)))
     return out.drop("_bkt", *[f"_i_{n}" for n in values], *[f"_c_{n}" for n in values])
+
+
+def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based position of each row in a total ``order`` (which
+    must break all ties), without a single-partition window.
+
+    Rows are range-partitioned and sorted per partition; each partition's row
+    count gives a small offset table, and positions are offset plus the
+    position inside the partition.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    per = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = per.select("_pid", "_first", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return ranged.join(F.broadcast(offsets), "_pid") \
+        .withColumn(out, F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1)) \
+        .drop("_pid", "_mid", "_first", "_off")
