@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGE_ROWS = 1 << 20
+DEFAULT_RANGE_ROWS = 1 << 17
 
 
 def floor_to(x: Column, step: int) -> Column:
@@ -38,28 +38,33 @@ def prior_max(df: DataFrame, order: str, value: str, out: str = "prior_max",
 
 
 def keyed_prior_max(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str,
-                    bucket: Column, inclusive: bool = False) -> DataFrame:
+                    bucket: Column, inclusive: bool = False, fanout: int = 1024, _level: int = 0) -> DataFrame:
     """Add ``out`` = max of ``value`` over the rows of the same key that come
     before this one in ``order`` (and this one too when ``inclusive``).
 
     ``bucket`` must not decrease along ``order`` within a key (a time range or
     a range of row positions). Each (key, bucket) is one window partition, so
-    a hot key is spread over many tasks; a small table of per-bucket maxima
-    carries the earlier buckets in. With ``value`` a struct that starts with
-    the order columns, the result is the whole previous row (a skew-safe
-    ``lag``).
+    a hot key is spread over many tasks; the maxima of earlier buckets are
+    carried in from a per-bucket table, which is itself treated the same way
+    (buckets of ``fanout`` buckets), so no step ever orders all buckets of a
+    key in one task. With ``value`` a struct that starts with the order
+    columns, the result is the whole previous row (a skew-safe ``lag``).
     """
-    ranged = df.withColumn("_bkt", bucket)
-    per = ranged.groupBy(*keys, "_bkt").agg(F.max(value).alias("_bmax"))
-    carry = per.select(*keys, "_bkt", F.max("_bmax").over(
-        Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    b, m, c, i = (f"_bkt{_level}", f"_bmax{_level}", f"_carry{_level}", f"_inner{_level}")
+    ranged = df.withColumn(b, bucket)
+    per = ranged.groupBy(*keys, b).agg(F.max(value).alias(m))
+    if _level >= 1:
+        carry = per.select(*keys, b, F.max(m).over(
+            Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)).alias(c))
+    else:
+        carry = keyed_prior_max(per, keys, [F.col(b)], F.col(m), c, F.floor(F.col(b) / F.lit(fanout)).cast("long"),
+                                fanout=fanout, _level=_level + 1).drop(m)
     frame_end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, "_bkt").orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    return ranged.withColumn("_inner", F.max(value).over(within)) \
-        .join(carry, [*keys, "_bkt"], "left") \
-        .withColumn(out, F.greatest(F.col("_carry"), F.col("_inner"))) \
-        .drop("_bkt", "_inner", "_carry")
+    within = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    return ranged.withColumn(i, F.max(value).over(within)) \
+        .join(carry, [*keys, b], "left") \
+        .withColumn(out, F.greatest(F.col(c), F.col(i))) \
+        .drop(b, i, c)
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,

@@ -146,12 +146,29 @@ def _order_column(spark: SparkSession, df: DataFrame) -> Column:
     return index[F.col("_metadata.file_path")].cast("long") * F.lit(1 << 40) + row
 
 
+# Tables whose rows are long texts: per-row work is large for few bytes, so
+# a scan with too few splits is worth a rebalance before the text is split.
+TEXT_TABLES = {"documents", "pages", "conversations"}
+
+
+def balanced(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread rows over at least ``factor`` x the cluster's parallelism when
+    the scan produced fewer splits (a file with few row groups). On large
+    inputs the scan already has enough splits and nothing changes."""
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               ordered: bool = False, columns: list[str] | None = None) -> DataFrame:
+               ordered: bool = False, columns: list[str] | None = None, balance: bool | None = None) -> DataFrame:
     """Read table ``name`` with its declared schema.
 
     ``ordered=True`` adds the long column ``seq`` giving the row's position in
-    table order. ``columns`` prunes the scan to the listed columns.
+    table order. ``columns`` prunes the scan to the listed columns. Text
+    tables (and others when ``balance``) are rebalanced when the scan has too
+    few splits (``balanced``).
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
@@ -162,6 +179,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
         keep = list(columns)
     else:
         keep = [c for c in df.columns]
-    if ordered:
-        return df.select(*keep, _order_column(spark, df).alias(SEQ))
-    return df.select(*keep)
+    out = df.select(*keep, _order_column(spark, df).alias(SEQ)) if ordered else df.select(*keep)
+    if balance or (balance is None and name in TEXT_TABLES):
+        out = balanced(out)
+    return out

@@ -24,7 +24,8 @@ def test_keyed_prior_max_is_a_lag(spark):
     rnd = random.Random(2)
     rows = [(rnd.randint(1, 3), i, rnd.randint(0, 9)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, seq long, v long")
-    out = keyed_prior_max(df, ["k"], [F.col("seq")], F.struct("seq", "v"), "prev", F.floor(F.col("seq") / 13))
+    out = keyed_prior_max(df, ["k"], [F.col("seq")], F.struct("seq", "v"), "prev", F.floor(F.col("seq") / 13),
+                          fanout=3)
     got = {r.seq: (r.prev.v if r.prev else None) for r in out.collect()}
     last = {}
     for k, seq, v in rows:
