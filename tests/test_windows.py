@@ -70,7 +70,7 @@ def test_trailing_aggregates_match_brute_force(spark):
             for i in range(150)]
     df = spark.createDataFrame(hist, "k long, t long, x double, qid long")
     for agg in ["SUM", "COUNT", "AVG", "MIN", "MAX"]:
-        got = {r.qid: r.value for r in trailing_aggregate(df, df, ["k"], "t", "x", 10, agg, range_width=23)
+        got = {r.qid: r.value for r in trailing_aggregate(df, ["k"], "t", "x", 10, agg, range_width=23)
                .collect()}
         for k, t, _, q in hist:
             xs = [x for k2, t2, x, _ in hist if k2 == k and t - 10 <= t2 <= t and x is not None]
