@@ -270,3 +270,15 @@ def similar_product_details(sims: DataFrame, products: DataFrame, n: int = 10) -
     details = products.select(F.col("product_id").alias("other_id"), "name", "image_url", "categories")
     return top.join(details, "other_id", "left").select("product_id", "rank", "other_id", "score", "name",
                                                         "image_url", "categories")
+
+
+def extract_ratings(lines: DataFrame, prefix: str = "PRODUCT_RATING_PREFIX:", sep: str = "|") -> DataFrame:
+    """Rating messages ``<prefix>user|product|score|ts`` from a log; lines
+    without the prefix are skipped and unparsable fields are NULL."""
+    body = F.substring_index(F.col("value"), prefix, -1)
+    parts = F.split(body, "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1)
+    return lines.where(F.col("value").contains(prefix)).select(
+        F.trim(F.get(parts, 0)).try_cast("long").alias("user_id"),
+        F.trim(F.get(parts, 1)).try_cast("long").alias("product_id"),
+        F.trim(F.get(parts, 2)).try_cast("double").alias("score"),
+        F.trim(F.get(parts, 3)).try_cast("long").alias("ts"))

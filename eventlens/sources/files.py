@@ -126,3 +126,95 @@ def copy_rows(df: DataFrame, columns: list[str], condition, target: str, fmt: st
     else:
         rows.write.format(fmt).mode(mode).save(target)
     return rows
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
+                   sentinels: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed positional fields of delimited text, trimmed, with per-column
+    sentinel values (such as -1 or 'null') turned into NULL.
+
+    Returns ``(rows, rejects)``: a line whose fields do not fit the schema is
+    kept in ``rejects`` with its raw text instead of failing the job."""
+    opts = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+            "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    lines = spark.read.text(path).where(F.col("value") != "")
+    parsed = lines.select("value", F.from_csv("value", schema + ", _corrupt string", opts).alias("r"))
+    rejects = parsed.where(F.col("r._corrupt").isNotNull()).select(F.col("value").alias("line"))
+    rows = parsed.where(F.col("r._corrupt").isNull()).select("r.*").drop("_corrupt")
+    for col, marker in (sentinels or {}).items():
+        rows = rows.withColumn(col, F.when(F.col(col) == F.lit(marker), F.lit(None)).otherwise(F.col(col)))
+    return rows, rejects
+
+
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """JSON lines; declare ``schema`` for production reads (inference scans
+    the data first)."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_nested_delimited(spark: SparkSession, path: str, fields: list[tuple[str, str]], sep: str = ",",
+                          item_sep: str = "_", key_sep: str = ":") -> DataFrame:
+    """Text with field, collection-item and map-key separators into typed
+    columns. ``fields`` lists (name, kind) with kind 'string', 'int', 'array',
+    'map' (string to int) or 'struct:a,b' (item-separated struct fields)."""
+    lines = spark.read.text(path)
+    parts = F.split(F.col("value"), _plain(sep), -1)
+    cols = []
+    for i, (name, kind) in enumerate(fields):
+        raw = F.get(parts, i)
+        if kind == "array":
+            cols.append(F.split(raw, _plain(item_sep), -1).alias(name))
+        elif kind == "map":
+            m = F.str_to_map(raw, F.lit(item_sep), F.lit(key_sep))
+            cols.append(F.transform_values(m, lambda k, v: v.try_cast("int")).alias(name))
+        elif kind.startswith("struct:"):
+            names = kind.split(":", 1)[1].split(",")
+            items = F.split(raw, _plain(item_sep), -1)
+            cols.append(F.struct(*[F.get(items, j).alias(n) for j, n in enumerate(names)]).alias(name))
+        elif kind == "int":
+            cols.append(raw.try_cast("int").alias(name))
+        else:
+            cols.append(raw.alias(name))
+    return lines.select(*cols)
+
+
+def _plain(sep: str) -> str:
+    special = set(".^$*+?()[]{}|\\")
+    return "".join("\\" + ch if ch in special else ch for ch in sep)
+
+
+def write_columnar(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error",
+                   partition_by: list[str] | None = None) -> None:
+    """Write Parquet or ORC with the error, append, overwrite or ignore mode."""
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def sql_query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over the given frames, each visible under its keyword name
+    (session-scoped temporary views). Paths can be queried directly as
+    ``parquet.`/path```."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def write_documents(df: DataFrame, path: str, id_col: str, mode: str = "overwrite") -> None:
+    """Bulk-write rows as JSON documents keyed by ``id_col`` (``_id``)."""
+    docs = df.select(F.col(id_col).cast("string").alias("_id"), F.to_json(F.struct(*df.columns)).alias("doc"))
+    docs.write.mode(mode).json(path)
+
+
+def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan stored JSON documents back as typed rows."""
+    return spark.read.json(path).select(F.from_json("doc", schema).alias("d")).select("d.*")
+
+
+def foreach_partition_sink(df: DataFrame, fn) -> None:
+    """Hand every partition's rows to a user writer on the executors."""
+    df.foreachPartition(fn)
