@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import keyed_prior_max
@@ -46,18 +46,25 @@ def login_fail_pairs(logins: DataFrame, within: int = 2) -> DataFrame:
 def login_fail_streak(logins: DataFrame, times: int = 3, within: int = 5) -> DataFrame:
     """Every ``times`` consecutive rows of a user (successes included) that
     are all failures with last - first < ``within`` seconds. Overlapping runs
-    each match."""
+    each match.
+
+    The previous row comes from a skew-safe keyed lag; rows further back are
+    the previous row's previous rows, found by an equi-join on the row's
+    identity (user, position), which spreads a busy user over all tasks."""
     rows = logins.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts", "seq")
-    cols = [F.lag("ts", k).over(w).alias(f"_t{k}") for k in range(times - 1, 0, -1)]
-    fails = [F.lag("result", k).over(w).alias(f"_r{k}") for k in range(times - 1, 0, -1)]
-    framed = rows.select("user_id", "ts", "result", *cols, *fails)
-    cond = F.col("result") == "fail"
-    for k in range(1, times):
-        cond = cond & (F.col(f"_r{k}") == "fail")
-    first = F.col(f"_t{times - 1}")
-    matched = framed.where(cond & (F.col("ts") - first < within))
+    prev = keyed_prior_max(rows, ["user_id"], [F.col("ts"), F.col("seq")], F.struct("ts", "seq", "result"), "_p",
+                           F.floor(F.col("ts") / F.lit(DAY)).cast("long"))
+    links = prev.select("user_id", "seq", "ts", "result", F.col("_p.seq").alias("p_seq"),
+                        F.col("_p.ts").alias("p_ts"), F.col("_p.result").alias("p_result"))
+    chain = links.select("user_id", "seq", F.col("ts").alias("t0"), F.col("result").alias("r0"),
+                         F.col("p_seq").alias("s1"), F.col("p_ts").alias("t1"), F.col("p_result").alias("r1")) \
+        .where((F.col("r0") == "fail") & (F.col("r1") == "fail"))
+    for k in range(2, times):
+        step = links.select("user_id", F.col("seq").alias(f"s{k - 1}"), F.col("p_seq").alias(f"s{k}"),
+                            F.col("p_ts").alias(f"t{k}"), F.col("p_result").alias(f"r{k}"))
+        chain = chain.join(step, ["user_id", f"s{k - 1}"], "inner").where(F.col(f"r{k}") == "fail")
+    matched = chain.where(F.col("t0") - F.col(f"t{times - 1}") < within)
     names = ["first_ts", "second_ts", "third_ts"]
-    picks = [F.col(f"_t{k}") for k in range(times - 1, 0, -1)] + [F.col("ts")]
+    picks = [F.col(f"t{k}") for k in range(times - 1, -1, -1)]
     return matched.select("user_id", *[p.alias(names[i] if i < len(names) else f"ts_{i + 1}")
                                        for i, p in enumerate(picks)])

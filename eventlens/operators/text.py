@@ -27,11 +27,14 @@ def inverted_index(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
         .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def postings_lines(index: DataFrame) -> DataFrame:
+def postings_lines(index: DataFrame, docs_per_line: int = 100_000) -> DataFrame:
     """Text lines ``word<TAB>doc:count doc:count ...`` with postings sorted by
-    document; each word's list is built from its own rows only."""
-    grouped = index.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("doc_id", "occurrences")))
-                                        .alias("p"))
+    document. A word found in very many documents is written on several lines,
+    one per range of ``docs_per_line`` document ids, so no single list grows
+    with the corpus."""
+    chunk = F.floor(F.col("doc_id") / F.lit(docs_per_line))
+    grouped = index.groupBy("word", chunk.alias("_chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("doc_id", "occurrences"))).alias("p"))
     body = F.array_join(F.transform("p", lambda x: F.concat(x["doc_id"].cast("string"), F.lit(":"),
                                                              x["occurrences"].cast("string"))), " ")
     return grouped.select(F.concat(F.col("word"), F.lit("\t"), body).alias("value"))
