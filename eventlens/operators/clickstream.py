@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.lists import id_list
+from eventlens.operators.windows import global_row_number
 
 CLICK, ORDER, PAY = 0, 1, 2
 
@@ -95,9 +96,10 @@ def page_conversion(visits: DataFrame, path: list[int] | None = None) -> DataFra
     views = visits.groupBy(F.col("page_id").alias("src_page")).agg(F.count(F.lit(1)).alias("views"))
     if path is None:
         pages = visits.select("page_id").where(F.col("page_id").isNotNull()).distinct()
-        steps = pages.select(F.col("page_id").alias("src_page"),
-                             F.lead("page_id").over(Window.orderBy("page_id")).alias("dst_page")) \
-            .filter(F.col("dst_page").isNotNull())
+        numbered = global_row_number(pages, [F.col("page_id")], "_pos")
+        steps = numbered.select(F.col("page_id").alias("src_page"), "_pos").join(
+            numbered.select(F.col("page_id").alias("dst_page"), (F.col("_pos") - 1).alias("_pos")), "_pos") \
+            .drop("_pos")
     else:
         spark = visits.sparkSession
         pairs = [(int(a), int(b)) for a, b in zip(path, path[1:])]
@@ -120,6 +122,7 @@ def share_remark(counts: DataFrame, keys: list[str], label: str, weight: str,
     number of distinct labels of that group.
     """
     grouped = counts.groupBy(*keys).agg(
+        F.sum(weight).alias(weight),
         F.sum(weight).alias("_total"),
         F.count(F.lit(1)).alias("_labels"),
         F.sort_array(F.collect_list(F.struct((-F.col(weight)).alias("neg"), F.col(label).alias("label"),
@@ -133,7 +136,7 @@ def share_remark(counts: DataFrame, keys: list[str], label: str, weight: str,
                     F.array_join(F.concat(parts, F.array(F.concat(F.lit(other + " "), rest.cast("string"),
                                                                   F.lit("%")))), ", ")) \
         .otherwise(F.array_join(parts, ", "))
-    return grouped.select(*keys, remark.alias("remark"))
+    return grouped.select(*keys, weight, remark.alias("remark"))
 
 
 def area_top_products(visits: DataFrame, products: DataFrame, cities: DataFrame,
@@ -142,8 +145,9 @@ def area_top_products(visits: DataFrame, products: DataFrame, cities: DataFrame,
     all kept), with a remark on the cities the clicks come from.
 
     Clicks are first counted per (city, product) before any join, so the joins
-    see one row per pair instead of one per click; the city and product tables
-    are joined on their keys and Spark picks broadcast or shuffle by size.
+    see one row per pair instead of one per click. One aggregation per (area,
+    product name) then gives both the total and the city remark (its list is
+    bounded by the number of cities), and a rank per area keeps the top.
     """
     clicks = visits.where(F.col("click_product_id") > -1) \
         .groupBy("city_id", F.col("click_product_id").alias("product_id")) \
@@ -151,15 +155,11 @@ def area_top_products(visits: DataFrame, products: DataFrame, cities: DataFrame,
     joined = clicks.join(cities.select("city_id", "city_name", "area"), "city_id", "inner") \
         .join(products.select("product_id", F.col("name").alias("product_name")), "product_id", "inner")
     per_city = joined.groupBy("area", "product_name", "city_name").agg(F.sum("clicks").alias("clicks"))
-    per_product = per_city.groupBy("area", "product_name").agg(F.sum("clicks").alias("clicks"))
+    remarks = share_remark(per_city, ["area", "product_name"], "city_name", "clicks")
     w = Window.partitionBy("area").orderBy(F.col("clicks").desc())
-    ranked = per_product.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= n)
-    remarks = share_remark(per_city.join(ranked.select("area", "product_name"), ["area", "product_name"],
-                                         "left_semi"),
-                           ["area", "product_name"], "city_name", "clicks")
-    return ranked.join(remarks, ["area", "product_name"], "left") \
-        .select("area", "product_name", "clicks", F.col("rank").cast("int"),
-                F.col("remark").alias("city_remark"))
+    ranked = remarks.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= n)
+    return ranked.select("area", "product_name", "clicks", F.col("rank").cast("int"),
+                         F.col("remark").alias("city_remark"))
 
 
 def visit_rollup_counts(visits: DataFrame, cities: DataFrame) -> DataFrame:
@@ -178,20 +178,24 @@ def visit_rollup_counts(visits: DataFrame, cities: DataFrame) -> DataFrame:
     return rolled.select(level.cast("int").alias("level"), "area", "city_name", "actions", "sessions")
 
 
-def visit_product_lookup(visits: DataFrame, products: DataFrame) -> DataFrame:
+def visit_product_lookup(visits: DataFrame, products: DataFrame, max_broadcast_rows: int = 5_000_000
+                         ) -> DataFrame:
     """Every visit row with the clicked product's name ("" when none).
 
-    Rows with click product -1 (most rows) never take part in the join: they
-    are split off and re-united afterwards, so the hot -1 key is not shuffled
-    to one task. The product side is joined on its unique key; Spark chooses
-    broadcast or sort-merge by its size.
+    A catalogue of at most ``max_broadcast_rows`` rows (checked with a count)
+    is broadcast, so the visit log is read once and never shuffled, whatever
+    its hot keys. A larger catalogue is joined by key, with the rows whose
+    product is -1 (most rows) split off first so the hot key is not shuffled
+    to one task.
     """
     base = visits.select("session_id", "action_time", "click_product_id")
-    no_product = base.where(F.col("click_product_id").isNull() | (F.col("click_product_id") == -1)) \
-        .withColumn("product_name", F.lit(""))
-    with_product = base.where(F.col("click_product_id").isNotNull() & (F.col("click_product_id") != -1)) \
-        .join(products.select(F.col("product_id").alias("click_product_id"), F.col("name").alias("pname")),
-              "click_product_id", "left") \
-        .select("session_id", "action_time", "click_product_id",
-                F.coalesce(F.col("pname"), F.lit("")).alias("product_name"))
+    names = products.select(F.col("product_id").alias("click_product_id"), F.col("name").alias("pname"))
+    out_cols = ["session_id", "action_time", "click_product_id",
+                F.when(F.col("click_product_id") == -1, F.lit("")).otherwise(F.coalesce(F.col("pname"), F.lit("")))
+                .alias("product_name")]
+    if products.count() <= max_broadcast_rows:
+        return base.join(F.broadcast(names), "click_product_id", "left").select(*out_cols)
+    absent = F.col("click_product_id").isNull() | (F.col("click_product_id") == -1)
+    no_product = base.where(absent).withColumn("product_name", F.lit(""))
+    with_product = base.where(~absent).join(names, "click_product_id", "left").select(*out_cols)
     return no_product.unionByName(with_product)

@@ -36,19 +36,21 @@ def reconcile_payments(events: DataFrame, receipts: DataFrame, receipt_before: i
     both = pays.join(recs, "tx_id", "full_outer")
     diff = F.col("r.receipt_ts") - F.col("p.pay_ts")
     ok = F.col("p").isNotNull() & F.col("r").isNotNull() & (diff >= -receipt_before) & (diff <= receipt_after)
-    matched = both.where(ok).select("tx_id", F.lit("matched").alias("status"), F.col("p.order_id").alias("order_id"),
-                                    F.col("p.pay_ts").alias("pay_ts"), F.col("r.channel").alias("channel"),
-                                    F.col("r.receipt_ts").alias("receipt_ts"))
-    rest = both.where(~ok)
-    lone_pay = rest.where(F.col("p").isNotNull()).select(
-        "tx_id", F.lit("unmatched_pay").alias("status"), F.col("p.order_id").alias("order_id"),
-        F.col("p.pay_ts").alias("pay_ts"), F.lit(None).cast("string").alias("channel"),
-        F.lit(None).cast("long").alias("receipt_ts"))
-    lone_receipt = rest.where(F.col("r").isNotNull()).select(
-        "tx_id", F.lit("unmatched_receipt").alias("status"), F.lit(None).cast("long").alias("order_id"),
-        F.lit(None).cast("long").alias("pay_ts"), F.col("r.channel").alias("channel"),
-        F.col("r.receipt_ts").alias("receipt_ts"))
-    return matched.unionByName(lone_pay).unionByName(lone_receipt)
+    no_long, no_str = F.lit(None).cast("long"), F.lit(None).cast("string")
+
+    def row(status, order_id, pay_ts, channel, receipt_ts):
+        return F.struct(F.lit(status).alias("status"), order_id.alias("order_id"), pay_ts.alias("pay_ts"),
+                        channel.alias("channel"), receipt_ts.alias("receipt_ts"))
+
+    matched = row("matched", F.col("p.order_id"), F.col("p.pay_ts"), F.col("r.channel"), F.col("r.receipt_ts"))
+    lone_pay = row("unmatched_pay", F.col("p.order_id"), F.col("p.pay_ts"), no_str, no_long)
+    lone_receipt = row("unmatched_receipt", no_long, no_long, F.col("r.channel"), F.col("r.receipt_ts"))
+    # One pass over the joined rows: each gives its matched row or its
+    # unmatched sides.
+    outs = F.when(ok, F.array(matched)).otherwise(F.array(
+        F.when(F.col("p").isNotNull(), lone_pay), F.when(F.col("r").isNotNull(), lone_receipt)))
+    return both.select("tx_id", F.explode(outs).alias("o")).where(F.col("o").isNotNull()) \
+        .select("tx_id", "o.status", "o.order_id", "o.pay_ts", "o.channel", "o.receipt_ts")
 
 
 def order_receipt_interval_join(events: DataFrame, receipts: DataFrame, lower: int = -10,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import recommend as ops
+from eventlens.session import materialize
 from eventlens.sources.tables import read_table
 
 
@@ -81,7 +82,7 @@ def als_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's re-scored list after their last rating."""
-    sims = ops.content_similarity(_products(spark, data_dir))
+    sims = materialize(ops.content_similarity(_products(spark, data_dir)))
     return ops.online_recommendations(_ratings(spark, data_dir, ordered=True), sims)
 
 

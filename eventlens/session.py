@@ -60,6 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage,
+    for a result that several later steps read (a reliable checkpoint, so it
+    survives the loss of any executor)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint folder for a job's intermediate table."""
     base = checkpoint_dir(spark)
