@@ -92,3 +92,51 @@ def hot_items(spark: SparkSession, src: str, out: str, checkpoint: str, size: st
             .parquet(f"{out}/batch_id={batch_id}")
 
     return _start(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, once)
+
+
+BLACKLIST_PARTS = {"blacklist": "user_id bigint, ad_id bigint, day date, ts_ms bigint",
+                   "totals": "day date, user_id bigint, ad_id bigint, clicks bigint"}
+
+
+def blacklist_batch(batch: DataFrame, blacklist: DataFrame, totals: DataFrame, limit: int
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Apply one micro-batch (rows carry their arrival order ``seq``) to the
+    blacklist and the per-(day, user, ad) totals of kept clicks, exactly as if
+    its rows arrived one by one: listed users' rows are dropped; a kept row
+    that brings its group to ``limit`` lists the user, and the user's later
+    rows in the batch are dropped too."""
+    from pyspark.sql import Window
+    keyed = batch.withColumn("day", ad_ops.utc_day(F.col("ts_ms"))) \
+        .join(blacklist.select("user_id"), "user_id", "left_anti")
+    prior = totals.select("day", "user_id", "ad_id", F.col("clicks").alias("_before"))
+    w = Window.partitionBy("day", "user_id", "ad_id").orderBy("seq")
+    counted = keyed.join(prior, ["day", "user_id", "ad_id"], "left") \
+        .withColumn("_n", F.coalesce(F.col("_before"), F.lit(0)) + F.row_number().over(w))
+    hits = counted.where(F.col("_n") == limit).groupBy("user_id") \
+        .agg(F.min(F.struct("seq", "ad_id", "day", "ts_ms")).alias("h"))
+    listed = hits.select("user_id", "h.ad_id", "h.day", "h.ts_ms")
+    cut = hits.select("user_id", F.col("h.seq").alias("_cut"))
+    kept = counted.join(cut, "user_id", "left").where(F.col("_cut").isNull() | (F.col("seq") <= F.col("_cut")))
+    added = kept.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    new_totals = totals.unionByName(added).groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks"))
+    return blacklist.unionByName(listed), new_totals
+
+
+def click_blacklist(spark: SparkSession, src: str, state: str, checkpoint: str, limit: int = 30,
+                    files_per_trigger: int | None = 1, once: bool = True) -> StreamingQuery:
+    """Permanent click blacklist kept across batches: every batch re-reads the
+    stored blacklist and totals, applies its rows in arrival order and commits
+    a new version; a replayed batch finds its version committed and skips."""
+    from eventlens.streaming.sinks import committed_state, publish_state
+    clicks = read_stream(spark, src, "ad_clicks", files_per_trigger).select(
+        "*", F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
+                      F.col("_metadata.row_index")).alias("seq"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last, frames = committed_state(batch.sparkSession, state, BLACKLIST_PARTS)
+        if last is not None and last >= batch_id:
+            return
+        blacklist, totals = blacklist_batch(batch, frames["blacklist"], frames["totals"], limit)
+        publish_state(batch.sparkSession, state, batch_id, {"blacklist": blacklist, "totals": totals})
+
+    return _start(clicks.writeStream.foreachBatch(write), checkpoint, once)

@@ -81,3 +81,24 @@ def upsert_sink(table: str, keys: list[str], order: list[str], schema: str):
         _publish(spark, best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols if c not in keys]),
                  table, batch_id)
     return write
+
+
+def committed_state(spark: SparkSession, table: str, parts: dict[str, str]) -> tuple[int | None, dict]:
+    """The latest committed version of a multi-part state folder: its batch
+    id and one DataFrame per part (empty frames of the given schemas when
+    nothing is committed yet)."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return None, {name: spark.createDataFrame([], schema) for name, schema in parts.items()}
+    last = versions[-1]
+    return last, {name: spark.read.schema(schema).parquet(os.path.join(table, f"v={last}", name))
+                  for name, schema in parts.items()}
+
+
+def publish_state(spark: SparkSession, table: str, batch_id: int, frames: dict[str, DataFrame]) -> None:
+    """Write every part of a new state version, then commit it with one marker."""
+    target = os.path.join(table, f"v={batch_id}")
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(os.path.join(target, name))
+    fs, _, jvm = _fs(spark, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()

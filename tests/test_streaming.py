@@ -82,3 +82,22 @@ def test_hot_items_stream_runs(spark, sf0001):
     _write(df, src, 0)
     jobs.hot_items(spark, src + "/*", out, ckpt).awaitTermination()
     assert os.path.isdir(out)
+
+
+def test_click_blacklist_stream_equals_batch(spark, sf001):
+    from eventlens.streaming.sinks import committed_state
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, state, ckpt = (os.path.join(base, x) for x in ("src", "state", "ckpt"))
+    df = spark.read.parquet(os.path.join(sf001, "ad_clicks.parquet")) \
+        .select("*", F.col("_metadata.row_index").alias("seq"))
+    n = df.count()
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        piece = df.where((F.col("seq") >= cuts[i]) & (F.col("seq") < cuts[i + 1])).orderBy("seq").drop("seq")
+        piece.coalesce(1).write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
+        if i != 1:
+            jobs.click_blacklist(spark, src + "/*", state, ckpt, limit=30).awaitTermination()
+    _, frames = committed_state(spark, state, jobs.BLACKLIST_PARTS)
+    want = ad_ops.click_blacklist(df, 30)
+    assert want.count() > 0
+    assert _bag(frames["blacklist"].collect()) == _bag(want.collect())
