@@ -140,3 +140,49 @@ def click_blacklist(spark: SparkSession, src: str, state: str, checkpoint: str,
         publish_state(batch.sparkSession, state, batch_id, {"blacklist": blacklist, "totals": totals})
 
     return _start(clicks.writeStream.foreachBatch(write), checkpoint, once)
+
+
+ORDER_OUT = "order_id long, status string, create_ts long, pay_ts long"
+ORDER_STATE = "create_ts long, pays array<long>"
+
+
+def _order_state_fn(timeout: int):
+    def update(key, batches, state):
+        import pandas as pd
+        (order_id,) = key
+        if state.hasTimedOut:
+            create_ts, pays = state.get
+            state.remove()
+            if create_ts is not None:
+                ok = sorted(p for p in (pays or []) if create_ts <= p <= create_ts + timeout)
+                yield pd.DataFrame({"order_id": [order_id], "status": ["paid" if ok else "timeout"],
+                                    "create_ts": [create_ts], "pay_ts": [ok[0] if ok else None]})
+            return
+        create_ts, pays = state.get if state.exists else (None, [])
+        pays = list(pays or [])
+        for pdf in batches:
+            creates = pdf.loc[pdf["action"] == "create", "ts"]
+            if len(creates):
+                first = int(creates.min())
+                create_ts = first if create_ts is None else min(create_ts, first)
+            pays.extend(int(t) for t in pdf.loc[pdf["action"] == "pay", "ts"])
+        state.update((create_ts, sorted(set(pays))))
+        deadline = (create_ts + timeout) if create_ts is not None else (max(pays) + timeout if pays else 0)
+        state.setTimeoutTimestamp(deadline * 1000 + 1)
+        return
+        yield
+    return update
+
+
+def order_timeout(spark: SparkSession, src: str, out: str, checkpoint: str, timeout: int = 900,
+                  delay: str = "5 minutes", once: bool = True) -> StreamingQuery:
+    """Each created order as 'paid' or 'timeout', emitted once event time
+    (the watermark, highest time minus ``delay``) passes create + timeout.
+    Per-order state keeps the earliest create and the pay times seen; orders
+    with pays but no create are dropped at their own deadline."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    ev = read_stream(spark, src, "order_events").withColumn("event_time", F.timestamp_seconds("ts")) \
+        .withWatermark("event_time", delay)
+    result = ev.groupBy("order_id").applyInPandasWithState(
+        _order_state_fn(timeout), ORDER_OUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(result.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, once)

@@ -101,3 +101,22 @@ def test_click_blacklist_stream_equals_batch(spark, sf001):
     want = ad_ops.click_blacklist(df, 30)
     assert want.count() > 0
     assert _bag(frames["blacklist"].collect()) == _bag(want.collect())
+
+
+def test_order_timeout_stream_with_state_equals_batch(spark, sf0001):
+    from eventlens.operators import orders as order_ops
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, out, ckpt = (os.path.join(base, x) for x in ("src", "out", "ckpt"))
+    df = spark.read.parquet(os.path.join(sf0001, "order_events.parquet"))
+    df.coalesce(1).write.parquet(os.path.join(src, "part0"))
+    jobs.order_timeout(spark, src + "/*", out, ckpt, delay="2 days").awaitTermination()
+    # A far-future row moves event time past every deadline (the end of a replay).
+    sentinel = spark.createDataFrame([(-1, "create", "", 4_000_000_000)], "order_id long, action string, "
+                                     "tx_id string, ts long")
+    sentinel.write.parquet(os.path.join(src, "part1"))
+    jobs.order_timeout(spark, src + "/*", out, ckpt, delay="2 days").awaitTermination()
+    jobs.order_timeout(spark, src + "/*", out, ckpt, delay="2 days").awaitTermination()
+    got = spark.read.parquet(out).where("order_id >= 0")
+    want = order_ops.order_timeout(df)
+    assert want.count() > 0
+    assert _bag(got.select("order_id", "status", "create_ts", "pay_ts").collect()) == _bag(want.collect())
