@@ -17,7 +17,11 @@ def apply_cell_mutations(puts: DataFrame, row_deletes: DataFrame) -> DataFrame:
     latest_delete = row_deletes.groupBy("row_key").agg(F.max("version").alias("_del"))
     alive = puts.join(latest_delete, "row_key", "left") \
         .where(F.col("_del").isNull() | (F.col("version") > F.col("_del")))
-    best = alive.groupBy("row_key", "family", "qualifier").agg(F.max(F.struct("version", "value")).alias("_c"))
+    # Highest version, then highest value, a NULL value lowest (explicit flag,
+    # so the choice does not rest on how NULL fields compare).
+    ranked = F.struct("version", F.col("value").isNotNull().alias("_has"), F.coalesce("value", F.lit(0.0)).alias("_v"),
+                      "value")
+    best = alive.groupBy("row_key", "family", "qualifier").agg(F.max(ranked).alias("_c"))
     return best.select("row_key", "family", "qualifier", F.col("_c.version").alias("version"),
                        F.col("_c.value").alias("value"))
 

@@ -108,12 +108,13 @@ SELECT make_timestamp(start * 1000000) AS window_start, make_timestamp((start +
 """
 
 SESSION_COUNTS_SQL = """
-WITH r AS (SELECT user_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
-             FROM user_behavior WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+WITH d AS (SELECT user_id, ts, count(*) AS n FROM user_behavior
+            WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM d),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR (ts - prev) * 1000 >= 500 THEN 1 ELSE 0 END)
                   OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM r)
 SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start,
-       make_timestamp(max(ts) * 1000000 + 500000) AS session_end, count(*) AS events
+       make_timestamp(max(ts) * 1000000 + 500000) AS session_end, sum(n)::BIGINT AS events
   FROM s GROUP BY user_id, sid
 """
 

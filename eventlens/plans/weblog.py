@@ -97,3 +97,23 @@ WITH w AS (SELECT doc_id, unnest(regexp_split_to_array(text, '[ \\n]')) AS word
             WHERE text IS NOT NULL)
 SELECT word, doc_id, count(*) AS occurrences FROM w WHERE trim(word, ' \t\n\r\v\f') <> '' GROUP BY word, doc_id
 """
+
+HOT_PAGES_SQL = r"""
+WITH f AS (SELECT seq, string_split(coalesce(line, ''), ' ') AS f FROM access_lines),
+p AS (SELECT seq, try_strptime(regexp_replace(f[4], '^\[', ''), '%d/%b/%Y:%H:%M:%S') AS ts,
+             regexp_replace(f[6], '^"', '') AS method, f[7] AS url FROM f),
+q AS (SELECT seq, CAST(epoch(ts) AS BIGINT) AS t, method, url,
+             instr(reverse(url), '.') AS k, length(url) - instr(reverse(url), '.') + 1 AS pos
+        FROM p WHERE ts IS NOT NULL),
+seen AS (SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM q),
+g AS (SELECT * FROM seen WHERE method = 'GET'
+         AND (CASE WHEN k > 0 AND pos > 1 THEN substr(url, pos) ELSE '' END) NOT IN
+             ('.ico', '.css', '.png', '.jpg', '.js', '.jar', '.html', '.conf', '.ttf', '.jpeg', '.gif', '.xml',
+              '.log', '.txt')),
+win AS (SELECT url, s.start + 600 AS wend FROM g, generate_series(t // 5 * 5 - 595, t // 5 * 5, 5) AS s(start)
+         WHERE m IS NULL OR s.start + 600 + 61 > m),
+cnt AS (SELECT wend, url, count(*) AS views FROM win GROUP BY ALL)
+SELECT make_timestamp(wend * 1000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY wend ORDER BY views DESC, url) AS INTEGER) AS rank, url, views
+  FROM cnt QUALIFY rank <= 5
+"""

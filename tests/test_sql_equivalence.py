@@ -2,6 +2,7 @@
 sf0.01 tables (same columns, same bag of rows)."""
 
 import importlib
+import os
 
 import pytest
 
@@ -26,3 +27,13 @@ def _cases():
 def test_job_matches_sql(spark, sf001, module, name, sql_attr):
     mod = importlib.import_module(f"eventlens.plans.{module}")
     assert_same(getattr(mod, name)(spark, sf001), sf001, getattr(mod, sql_attr))
+
+
+@pytest.mark.parametrize("module,name,sql_attr", _cases())
+def test_job_matches_sql_on_odd_rows(spark, module, name, sql_attr):
+    """The same on the small tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    mod = importlib.import_module(f"eventlens.plans.{module}")
+    assert_same(getattr(mod, name)(spark, odd), odd, getattr(mod, sql_attr), allow_empty=True)
