@@ -9,7 +9,7 @@ not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import keyed_prior_max, keyed_running_sums
@@ -39,23 +39,55 @@ def value_jump_alerts(events: DataFrame, threshold: float = 10.0) -> DataFrame:
         .select("user_id", "ts", F.col("_prev.value").alias("previous"), "value")
 
 
+_EXACT = "decimal(38,10)"
+
+
+def _numbered_sums(r: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per user, the reading number and exact running sums of ``values`` in
+    reading order, from per-(user, day) partitions with a carry-in."""
+    order = [F.col("ts"), F.col("event_id"), F.col("seq")]
+    return keyed_running_sums(r, ["user_id"], order, {"reading_no": F.lit(1).cast("long"), **values},
+                              day_bucket_ts(F.col("ts")))
+
+
+def _sums_before(numbered: DataFrame, back: int, names: list[str]) -> DataFrame:
+    """The running sums ``back`` readings earlier, keyed for an equi-join on
+    (user, reading number): every reading is looked up by its identity, so a
+    busy user's rows are spread over all tasks."""
+    return numbered.select("user_id", (F.col("reading_no") + F.lit(back)).alias("reading_no"),
+                           *[F.col(n).alias(f"_prev_{n}") for n in names])
+
+
 def moving_average(events: DataFrame, preceding: int = 2) -> DataFrame:
     """Count and mean (non-NULL values) over each row and the ``preceding``
-    rows before it of the same key."""
+    rows before it of the same key.
+
+    Frame totals are differences of exact (decimal) running sums: the sums at
+    the row minus the sums ``preceding + 1`` rows earlier."""
     r = readings(events, need_value=False)
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id", "seq").rowsBetween(-preceding, 0)
-    return r.select("event_id", "user_id", "ts", F.count(F.lit(1)).over(w).cast("int").alias("n"),
-                    F.avg("value").over(w).alias("mean_value"))
+    vals = {"_s": F.col("value").try_cast(_EXACT), "_c": F.col("value").isNotNull().cast("long")}
+    numbered = _numbered_sums(r, vals)
+    back = _sums_before(numbered, preceding + 1, ["_s", "_c"])
+    joined = numbered.join(back, ["user_id", "reading_no"], "left")
+    total = F.col("_s") - F.coalesce(F.col("_prev__s"), F.lit(0))
+    count = F.col("_c") - F.coalesce(F.col("_prev__c"), F.lit(0))
+    n = F.least(F.col("reading_no"), F.lit(preceding + 1)).cast("int")
+    return joined.select("event_id", "user_id", "ts", n.alias("n"),
+                         F.when(count > 0, (total / count).cast("double")).alias("mean_value"))
 
 
 def count_window_means(events: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """At every ``slide``-th reading of a key, the mean of its last ``size``
-    readings (fewer at the start)."""
+    readings (fewer at the start), from exact running sums as in
+    ``moving_average``."""
     r = readings(events)
-    order = Window.partitionBy("user_id").orderBy("ts", "event_id", "seq")
-    numbered = r.withColumn("reading_no", F.row_number().over(order).cast("long")) \
-        .withColumn("mean_value", F.avg("value").over(order.rowsBetween(1 - size, 0)))
-    return numbered.where(F.col("reading_no") % slide == 0).select("user_id", "reading_no", "mean_value")
+    numbered = _numbered_sums(r, {"_s": F.col("value").try_cast(_EXACT)})
+    due = numbered.where(F.col("reading_no") % slide == 0)
+    back = _sums_before(numbered, size, ["_s"])
+    joined = due.join(back, ["user_id", "reading_no"], "left")
+    total = F.col("_s") - F.coalesce(F.col("_prev__s"), F.lit(0))
+    n = F.least(F.col("reading_no"), F.lit(size))
+    return joined.select("user_id", "reading_no", (total / n).cast("double").alias("mean_value"))
 
 
 def running_best_reading(events: DataFrame, lowest: bool = False) -> DataFrame:
