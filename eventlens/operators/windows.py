@@ -53,9 +53,11 @@ def keyed_prior_max(df: DataFrame, keys: list[str], order: list[Column], value:
     b, m, c, i = (f"_bkt{_level}", f"_bmax{_level}", f"_carry{_level}", f"_inner{_level}")
     ranged = df.withColumn(b, bucket)
     per = ranged.groupBy(*keys, b).agg(F.max(value).alias(m))
-    if _level >= 1 or keys:
+    numeric = ranged.schema[b].dataType.typeName() in ("long", "integer", "double", "decimal")
+    if _level >= 1 or keys or not numeric:
         # With keys, a key's per-bucket table has one row per time range of
-        # that key, which is small; only the global case needs another level.
+        # that key, which is small; only a global numeric range needs another
+        # level (a struct bucket, such as (file, range), is few per batch).
         carry = per.select(*keys, b, F.max(m).over(
             Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)).alias(c))
     else:

@@ -8,7 +8,7 @@ batches they already committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -186,3 +186,102 @@ def order_timeout(spark: SparkSession, src: str, out: str, checkpoint: str, time
     result = ev.groupBy("order_id").applyInPandasWithState(
         _order_state_fn(timeout), ORDER_OUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return _start(result.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, once)
+
+
+def _ordered(df: DataFrame) -> DataFrame:
+    """Arrival order of streamed file rows: file time, file, row position."""
+    return df.select("*", F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
+                                   F.col("_metadata.file_path").alias("path"),
+                                   F.col("_metadata.row_index").alias("row")).alias("seq"))
+
+
+def windowed_top_n_batch(batch: DataFrame, prev_max, open_counts: DataFrame, key: str, t: str, size: int,
+                         slide: int, lateness: int = 0, where: Column | None = None, range_rows: int = 1 << 17):
+    """One micro-batch of an ordered stream counted into sliding windows.
+
+    ``prev_max`` is the highest time seen in earlier batches (a scalar kept in
+    the job's state). Within the batch each row's high-water mark adds the
+    rows before it (a range-partitioned running maximum), so a row counts in
+    exactly the windows whose end plus ``lateness`` is above the time seen
+    before it, as if rows arrived one at a time.
+
+    Returns ``(counts, late, batch_max)``: ``open_counts`` plus this batch's
+    counts per (key, window_end), the counted rows (``where``) too late for
+    every window, and the batch's highest time (over all rows)."""
+    from eventlens.operators.windows import keyed_prior_max, sliding_counts, window_start_bounds
+    bucket = F.struct(F.col("seq.mtime"), F.col("seq.path"), F.floor(F.col("seq.row") / F.lit(range_rows)))
+    seen = keyed_prior_max(batch, [], [F.col("seq")], F.col(t), "_m", bucket)
+    m = F.greatest(F.col("_m"), F.lit(prev_max)) if prev_max is not None else F.col("_m")
+    rows = seen.withColumn("min_end", m - F.lit(lateness))
+    if where is not None:
+        rows = rows.where(where)
+    lo, hi = window_start_bounds(F.col(t), size, slide, F.col("min_end"))
+    late = rows.where(lo > hi).drop("_m", "min_end", "seq")
+    counts = sliding_counts(rows.where(lo <= hi), [key], t, size, slide, min_end="min_end", out="views") \
+        .select(key, "window_end", "views")
+    merged = open_counts.unionByName(counts).groupBy(key, "window_end").agg(F.sum("views").alias("views"))
+    return merged, late, batch.agg(F.max(t)).first()[0]
+
+
+def _ordered_top_n(spark: SparkSession, rows: DataFrame, key: str, t: str, counted: Column, state: str,
+                   out: str, checkpoint: str, size: int, slide: int, n: int, lateness: int,
+                   once: bool) -> StreamingQuery:
+    """Top-``n`` keys per sliding window over an ordered stream, exact per
+    row: the high-water mark and the counts of open windows live in versioned
+    state; after each batch the windows that can no longer change (end plus
+    ``lateness`` at or below the highest time seen) are ranked and appended to
+    ``out``/rankings, and counted rows too late for every window go to
+    ``out``/late. A replayed batch finds its state version committed and is
+    skipped."""
+    from eventlens.operators.windows import top_n_per_window
+    from eventlens.streaming.sinks import committed_state, publish_state
+    key_type = rows.schema[key].dataType.simpleString()
+    parts = {"hwm": "m long", "open": f"{key} {key_type}, window_end long, views long"}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last, frames = committed_state(batch.sparkSession, state, parts)
+        if last is not None and last >= batch_id:
+            return
+        prev = frames["hwm"].agg(F.max("m")).first()[0]
+        merged, late, bmax = windowed_top_n_batch(batch, prev, frames["open"], key, t, size, slide,
+                                                  lateness=lateness, where=counted)
+        known = [x for x in (prev, bmax) if x is not None]
+        new_max = max(known) if known else None
+        if new_max is None:
+            closed, still_open = merged.limit(0), merged
+        else:
+            done = F.col("window_end") + F.lit(lateness) <= F.lit(new_max)
+            closed, still_open = merged.where(done), merged.where(~done)
+        ranked = top_n_per_window(closed, "window_end", key, "views", n) \
+            .select(F.timestamp_seconds("window_end").alias("window_end"), F.col("rank").cast("int"), key, "views")
+        ranked.write.mode("overwrite").parquet(f"{out}/rankings/batch={batch_id}")
+        late.write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
+        hwm = batch.sparkSession.createDataFrame([(new_max,)], parts["hwm"])
+        publish_state(batch.sparkSession, state, batch_id, {"hwm": hwm, "open": still_open})
+
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, once)
+
+
+def hot_items_exact(spark: SparkSession, src: str, state: str, out: str, checkpoint: str, size: int = 3600,
+                    slide: int = 300, n: int = 5, files_per_trigger: int | None = 1,
+                    once: bool = True) -> StreamingQuery:
+    """Streaming top-``n`` viewed items per sliding window with the per-row
+    rule of the batch job; the high-water mark moves with rows of any
+    behaviour, only page views count."""
+    ub = _ordered(read_stream(spark, src, "user_behavior", files_per_trigger))
+    return _ordered_top_n(spark, ub, "item_id", "ts", F.col("behavior") == "pv", state, out, checkpoint,
+                          size, slide, n, 0, once)
+
+
+def hot_pages_exact(spark: SparkSession, src: str, state: str, out: str, checkpoint: str, size: int = 600,
+                    slide: int = 5, n: int = 5, lateness: int = 61, files_per_trigger: int | None = 1,
+                    once: bool = True) -> StreamingQuery:
+    """Streaming top-``n`` pages of the web log per sliding window, with the
+    allowed lateness of the batch job and a side output of requests that
+    arrived too late for every window."""
+    from eventlens.operators.weblog import STATIC_EXTENSIONS, page_requests, url_extension
+    lines = _ordered(read_stream(spark, src, "access_lines", files_per_trigger))
+    requests = page_requests(lines)
+    counted = (F.col("method") == "GET") & ~url_extension(F.col("url")).isin(STATIC_EXTENSIONS)
+    return _ordered_top_n(spark, requests, "url", "t", counted, state, out, checkpoint, size, slide, n,
+                          lateness, once)

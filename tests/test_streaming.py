@@ -120,3 +120,48 @@ def test_order_timeout_stream_with_state_equals_batch(spark, sf0001):
     want = order_ops.order_timeout(df)
     assert want.count() > 0
     assert _bag(got.select("order_id", "status", "create_ts", "pay_ts").collect()) == _bag(want.collect())
+
+
+def test_hot_items_exact_stream_equals_batch(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, state, out, ckpt = (os.path.join(base, x) for x in ("src", "state", "out", "ckpt"))
+    df = spark.read.parquet(os.path.join(sf0001, "user_behavior.parquet")) \
+        .select("*", F.col("_metadata.row_index").alias("seq"))
+    n = df.count()
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        piece = df.where((F.col("seq") >= cuts[i]) & (F.col("seq") < cuts[i + 1])).orderBy("seq").drop("seq")
+        piece.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        if i != 1:
+            jobs.hot_items_exact(spark, src + "/*", state, out, ckpt).awaitTermination()
+    # A far-future row closes every window (the end of a replay).
+    end = spark.createDataFrame([(0, 0, 0, "pv", 4_000_000_000)],
+                                "user_id long, item_id long, category_id int, behavior string, ts long")
+    end.write.parquet(os.path.join(src, "part3"))
+    jobs.hot_items_exact(spark, src + "/*", state, out, ckpt).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "rankings")).drop("batch")
+    want = beh_ops.hot_items(df)
+    assert want.count() > 0
+    assert _bag(got.collect()) == _bag(want.collect())
+
+
+def test_hot_pages_exact_stream_equals_batch(spark, sf0001):
+    from eventlens.operators import weblog
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, state, out, ckpt = (os.path.join(base, x) for x in ("src", "state", "out", "ckpt"))
+    df = spark.read.parquet(os.path.join(sf0001, "access_lines.parquet")) \
+        .select("*", F.col("_metadata.row_index").alias("seq"))
+    n = df.count()
+    for i, (a, b) in enumerate([(0, n // 2), (n // 2, n)]):
+        df.where((F.col("seq") >= a) & (F.col("seq") < b)).orderBy("seq").drop("seq").coalesce(1) \
+            .write.parquet(os.path.join(src, f"part{i}"))
+        jobs.hot_pages_exact(spark, src + "/*", state, out, ckpt).awaitTermination()
+    # A made-up far-future request closes every window (the end of a replay).
+    end = spark.createDataFrame([('0.0.0.0 - - [01/Jan/2096:00:00:00 +0000] "GET /end HTTP/1.1" 200 1 "-" "-"',)],
+                                "line string")
+    end.write.parquet(os.path.join(src, "part2"))
+    jobs.hot_pages_exact(spark, src + "/*", state, out, ckpt).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "rankings")).drop("batch").where("url <> '/end'")
+    want = weblog.hot_pages(df)
+    assert want.count() > 0
+    assert _bag(got.collect()) == _bag(want.collect())
