@@ -48,8 +48,8 @@ def filter_cell_rows(cells: DataFrame, conditions: list[tuple[str, str, str, str
     """All cells of the rows that pass every condition ``(family, qualifier,
     op, value)``. Values are compared as bytes (UTF-8 of their text form), as
     a wide-column store compares them; a row without the column passes when
-    ``keep_missing``. Row verdicts are a grouped ``bool_and`` and a semi-join."""
-    verdicts = None
+    ``keep_missing``. Row decisions are a grouped ``bool_and`` and a semi-join."""
+    row_ok = None
     for fam, qual, op, value in conditions:
         col_bytes = F.encode(F.col("value").cast("string"), "UTF-8")
         target = F.encode(F.lit(value), "UTF-8")
@@ -57,11 +57,11 @@ def filter_cell_rows(cells: DataFrame, conditions: list[tuple[str, str, str, str
             .groupBy("row_key").agg(F.bool_and(_OPS[op](col_bytes, target)).alias("_ok"))
         rows = cells.select("row_key").distinct().join(hit, "row_key", "left") \
             .select("row_key", F.coalesce(F.col("_ok"), F.lit(keep_missing)).alias("_ok"))
-        verdicts = rows if verdicts is None else verdicts.join(rows.withColumnRenamed("_ok", "_ok2"), "row_key") \
+        row_ok = rows if row_ok is None else row_ok.join(rows.withColumnRenamed("_ok", "_ok2"), "row_key") \
             .select("row_key", (F.col("_ok") & F.col("_ok2")).alias("_ok"))
-    if verdicts is None:
+    if row_ok is None:
         return cells.select(*CELL_COLUMNS)
-    return cells.join(verdicts.where("_ok").select("row_key"), "row_key", "left_semi").select(*CELL_COLUMNS)
+    return cells.join(row_ok.where("_ok").select("row_key"), "row_key", "left_semi").select(*CELL_COLUMNS)
 
 
 def cells_from_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:

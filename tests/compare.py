@@ -71,7 +71,7 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, allow_empty:
     cols, want = duck_rows(data_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     if not allow_empty:
-        assert len(want) > 0, "reference result is empty"
+        assert len(want) > 0, "SQL result is empty"
     g, w = bag(got, digits), bag(want, digits)
     if g != w:
         extra = list((g - w).items())[:5]
