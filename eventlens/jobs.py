@@ -4,6 +4,8 @@ paths and its limits as arguments.
     python -m eventlens.jobs top_categories --input /data/tables --output /out/top --param n=10
     python -m eventlens.jobs ingest_visit_actions --input /data --output /out/visits --rejects /out/bad
     python -m eventlens.jobs --list
+    python -m eventlens.jobs hot_items --stream --input /incoming/behavior --output /out/hot \
+        --state /state/hot --checkpoint /ckpt/hot --continuous
 
 Results are written as Parquet unless ``--format`` says otherwise. Jobs with
 side outputs (rejects, late rows, timeouts, unmatched payments, routes) write
@@ -159,6 +161,48 @@ def run(args) -> dict:
     return summary
 
 
+STREAM_JOBS = {
+    # name: (streaming function, whether it needs a --state folder); the
+    # output is a stored table or an output folder, as the function says.
+    "behavior_running_totals": ("behavior_running_totals", False),
+    "daily_ad_counts": ("daily_ad_counts", False),
+    "latest_ratings_upsert": ("latest_ratings_upsert", False),
+    "ad_message_relay": ("ad_message_relay", False),
+    "order_timeout": ("order_timeout", False),
+    "click_blacklist": ("click_blacklist", False),
+    "hot_items": ("hot_items_exact", True),
+    "hot_pages": ("hot_pages_exact", True),
+}
+
+
+def run_stream(args) -> dict:
+    """Start a streaming job over files arriving under ``--input``; with
+    ``--continuous`` it keeps running, otherwise it processes what is there
+    and stops. ``--checkpoint`` (and ``--state`` where the job keeps its own
+    state) make a restart continue where it stopped."""
+    from eventlens.session import get_session
+    from eventlens.streaming import jobs as stream_jobs
+
+    if args.job not in STREAM_JOBS:
+        raise SystemExit(f"no streaming form for {args.job}; streaming jobs: {', '.join(sorted(STREAM_JOBS))}")
+    if not args.checkpoint:
+        raise SystemExit("--checkpoint is required for streaming jobs")
+    spark = get_session(args.master, app_name=f"eventlens-stream-{args.job}")
+    fn_name, needs_state = STREAM_JOBS[args.job]
+    fn = getattr(stream_jobs, fn_name)
+    params = _coerce(fn, args.param or [])
+    src = args.input.rstrip("/") + "/*"
+    kwargs = dict(params, once=not args.continuous)
+    if needs_state:
+        if not args.state:
+            raise SystemExit("--state is required for this streaming job")
+        query = fn(spark, src, args.state, args.output, args.checkpoint, **kwargs)
+    else:
+        query = fn(spark, src, args.output, args.checkpoint, **kwargs)
+    query.awaitTermination()
+    return {"job": args.job, "output": args.output, "stream": True}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -174,6 +218,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--codec", help="none, gzip, bzip2 or deflate (text exports)")
     parser.add_argument("--param", action="append", help="job limit or option as name=value")
     parser.add_argument("--master", default=None, help="Spark master; default: the submitter's")
+    parser.add_argument("--stream", action="store_true", help="run the streaming form over arriving files")
+    parser.add_argument("--checkpoint", help="streaming checkpoint folder (shared storage on a cluster)")
+    parser.add_argument("--state", help="state folder of streaming jobs that keep their own state")
+    parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, fn in sorted(registry().items()):
@@ -181,7 +229,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.input or not args.output:
         parser.error("--input and --output are required")
-    print(json.dumps(run(args)))
+    print(json.dumps(run_stream(args) if args.stream else run(args)))
     return 0
 
 
