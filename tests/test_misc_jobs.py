@@ -155,3 +155,13 @@ def test_pack_small_files_round_trip(spark):
     packed = files.pack_small_files(spark, src, os.path.join(tempfile.mkdtemp(prefix="packed-"), "out"))
     got = {os.path.basename(r.path): bytes(r.content).decode() for r in packed.collect()}
     assert got == {f"f{i}.txt": f"file {i}\n" for i in range(25)}
+
+
+def test_als_tune_laws(spark, sf0001):
+    rows = recommend.als_tune(spark, sf0001).collect()
+    assert len(rows) == 12 and sum(r.best for r in rows) == 1
+    assert all(r.rmse is not None and math.isfinite(r.rmse) and r.rmse >= 0 for r in rows)
+    best = [r for r in rows if r.best][0]
+    assert best.rmse == min(r.rmse for r in rows)
+    again = {(r.rank, r.reg): r.rmse for r in recommend.als_tune(spark, sf0001).collect()}
+    assert again == {(r.rank, r.reg): r.rmse for r in rows}
