@@ -118,65 +118,74 @@ def running_payee_totals(tx: DataFrame) -> DataFrame:
                       F.col("running_amount").cast("decimal(38,2)").alias("running_amount"))
 
 
-_TREND_SCHEMA = "user_id bigint, alert_time timestamp, value double"
+_TREND_SCAN_SCHEMA = "user_id bigint, chunk bigint, kind string, t bigint, value double, s_in bigint, s_out bigint"
 
 
-def _trend_scan(duration_us: int):
+def _trend_chunk_scan(duration_us: int):
+    """Scan readings sorted by (user, chunk, position): the state is the armed
+    timer (-1 when none); the previous reading's value comes with each row."""
     def scan(batches):
         import pandas as pd
-        current, prev, armed, latest = None, None, None, None
-        pending = []
+        cols = ["user_id", "chunk", "kind", "t", "value", "s_in", "s_out"]
+        current, s, s_in, last_v, last_flag = None, -1, -1, None, False
 
-        def flush_timer(user):
-            nonlocal armed
-            if armed is not None:
-                pending.append((user, armed, latest))
-                armed = None
+        def close(out):
+            if current is not None:
+                if last_flag and s >= 0:
+                    out.append((current[0], current[1], "out", s, last_v, s_in, -1))
+                out.append((current[0], current[1], "exit", -1, 0.0, s_in, s))
 
         for pdf in batches:
-            users = pdf["user_id"].tolist()
-            times = pdf["t"].tolist()
-            values = pdf["value"].tolist()
-            for u, t, v in zip(users, times, values):
-                if u != current:
-                    if current is not None:
-                        flush_timer(current)
-                    current, prev, armed, latest = u, None, None, None
-                if armed is not None and t > armed:
-                    flush_timer(u)
-                if prev is not None:
-                    if v > prev and armed is None:
-                        armed = t + duration_us
-                    elif v < prev:
-                        armed = None
-                prev, latest = v, v
-            if pending:
-                out = pd.DataFrame(pending, columns=["user_id", "t", "value"])
-                pending.clear()
-                yield pd.DataFrame({"user_id": out["user_id"].astype("int64"),
-                                    "alert_time": pd.to_datetime(out["t"], unit="us"),
-                                    "value": out["value"].astype("float64")})
-        if current is not None:
-            flush_timer(current)
-        if pending:
-            out = pd.DataFrame(pending, columns=["user_id", "t", "value"])
-            yield pd.DataFrame({"user_id": out["user_id"].astype("int64"),
-                                "alert_time": pd.to_datetime(out["t"], unit="us"),
-                                "value": out["value"].astype("float64")})
+            out = []
+            rows = zip(*[pdf[c].tolist() for c in ["user_id", "chunk", "s0", "t", "value", "prev_v", "last_chunk"]])
+            for user, chunk, s0, t, v, prev_v, last_chunk in rows:
+                if (user, chunk) != current:
+                    close(out)
+                    current, s, s_in, last_flag = (user, chunk), int(s0), int(s0), bool(last_chunk)
+                if s >= 0 and t > s:
+                    out.append((user, chunk, "out", s, prev_v, s_in, -1))
+                    s = -1
+                if prev_v is not None and prev_v == prev_v:
+                    if v > prev_v and s < 0:
+                        s = t + duration_us
+                    elif v < prev_v:
+                        s = -1
+                last_v = v
+            if out:
+                yield pd.DataFrame(out, columns=cols).astype({"user_id": "int64", "chunk": "int64", "t": "int64",
+                                                              "value": "float64", "s_in": "int64", "s_out": "int64"})
+        out = []
+        close(out)
+        if out:
+            yield pd.DataFrame(out, columns=cols).astype({"user_id": "int64", "chunk": "int64", "t": "int64",
+                                                          "value": "float64", "s_in": "int64", "s_out": "int64"})
     return scan
 
 
-def rising_trend_alerts(events: DataFrame, duration_s: float = 10.0) -> DataFrame:
+def rising_trend_alerts(events: DataFrame, duration_s: float = 10.0, chunk_rows: int = 1 << 16) -> DataFrame:
     """Alerts when a key's reading keeps rising for ``duration_s`` without a
     fall: a rise arms a timer (unless armed), a fall disarms it, an equal
     reading does nothing; the timer fires before the first later reading or
     at the end, with the latest value.
 
-    Each key is a small state machine over its readings in order. Keys are
-    hash-partitioned and streamed through ``mapInPandas`` in sorted order, so
-    state per task is a few scalars whatever the key sizes.
-    """
-    r = readings(events).select("user_id", F.unix_micros("ts").alias("t"), "event_id", "seq", "value")
-    n = events.sparkSession.sparkContext.defaultParallelism
-    ordered = r.repartition(n, "user_id").sortWithinPartitions("user_id", "t", "event_id", "seq")
-    return ordered.mapInPandas(_trend_scan(int(duration_s * 1_000_000)), _TREND_SCHEMA)
+    The previous reading comes from a skew-safe keyed lag; the only state the
+    scan carries is the armed timer, so each key is cut into chunks scanned in
+    parallel from a guessed "not armed" entry and re-scanned until
+    neighbouring chunks agree (``operators.resets.chunked_scan``)."""
+    from eventlens.operators.resets import chunked_scan
+    from eventlens.session import materialize
+    r = readings(events).withColumn("t", F.unix_micros("ts"))
+    order = [F.col("t"), F.col("event_id"), F.col("seq")]
+    day = day_bucket_ts(F.col("ts"))
+    numbered = keyed_running_sums(r, ["user_id"], order, {"pos": F.lit(1).cast("long")}, day)
+    with_prev = keyed_prior_max(numbered, ["user_id"], [F.col("pos")], F.struct("pos", "value"), "_p",
+                                F.floor(F.col("pos") / F.lit(chunk_rows)).cast("long"))
+    rows = with_prev.select("user_id", "pos", "t", "value", F.col("_p.value").alias("prev_v"),
+                            F.floor((F.col("pos") - 1) / F.lit(chunk_rows)).cast("long").alias("chunk"))
+    last = rows.groupBy("user_id").agg(F.max("chunk").alias("_last"))
+    base = materialize(rows.join(last, "user_id").withColumn("last_chunk", F.col("chunk") == F.col("_last"))
+                       .drop("_last"))
+    entry = base.select("user_id", "chunk").distinct().withColumn("s0", F.lit(-1).cast("long"))
+    out = chunked_scan(base, ["user_id"], "pos", entry, _trend_chunk_scan(int(duration_s * 1_000_000)),
+                       _TREND_SCAN_SCHEMA)
+    return out.select("user_id", F.timestamp_micros("t").alias("alert_time"), "value")

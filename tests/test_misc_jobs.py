@@ -60,9 +60,11 @@ def test_rising_trend_alerts_replay(spark):
     df = spark.createDataFrame([(i, u, t * 1_000_000, v, i) for i, (u, t, v) in enumerate(rows)],
                                "event_id long, user_id long, ts_us long, value double, seq long") \
         .select("event_id", "user_id", F.timestamp_micros("ts_us").alias("ts"), "value", "seq")
-    got = sorted((r.user_id, int(r.alert_time.timestamp()), r.value)
-                 for r in sensors.rising_trend_alerts(df, 10).collect())
-    assert got == _trend_replay(rows, 10) and len(got) > 5
+    want = _trend_replay(rows, 10)
+    for chunk_rows in (1 << 16, 7):
+        got = sorted((r.user_id, int(r.alert_time.timestamp()), r.value)
+                     for r in sensors.rising_trend_alerts(df, 10, chunk_rows=chunk_rows).collect())
+        assert got == want and len(got) > 5
 
 
 def test_sample_behavior_bounds_and_seed(spark, sf001):
