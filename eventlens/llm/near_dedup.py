@@ -31,7 +31,7 @@ SIMILARITY = 75  # percent of the union that must be shared
 SKETCH = 256
 # Of two similar documents' union sketch, at least this share is common: 0.75 less 4.5 standard deviations.
 SKETCH_SHARED = 0.63
-FREQUENCY_BUCKETS = 1 << 18
+FREQUENCY_BUCKETS = 1 << 21
 ROWS_PER_BATCH = 2048
 
 
@@ -65,7 +65,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
         counts += np.bincount(_bucket(values), minlength=FREQUENCY_BUCKETS)
     used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["bucket", "count"])
+    yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int32())], ["bucket", "count"])
 
 
 def _list_entries(frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -93,8 +93,12 @@ def _list_entries(frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
 def _may_be_similar(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
     """Whether two sets can share enough, given their sizes and where they meet."""
     sizes = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * SIMILARITY
-    left = F.least(n - place, other_n - other_place) * (100 + SIMILARITY) >= (n + other_n) * SIMILARITY
-    return sizes & (left | (F.greatest(n, other_n) > SKETCH))
+    shared = (n + other_n) * (SIMILARITY / (100 + SIMILARITY))
+    left = F.least(n - place, other_n - other_place) >= shared - 1e-6
+    # Of larger sets the sketches share this much in proportion, less 4.5 standard deviations.
+    in_sketch = shared / F.greatest(n, other_n) * SKETCH - (SIMILARITY / 100 - SKETCH_SHARED) * SKETCH
+    left_in_sketch = SKETCH - F.greatest(place, other_place) >= in_sketch
+    return sizes & F.when(F.greatest(n, other_n) <= SKETCH, left).otherwise(left_in_sketch)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +119,16 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The similar ones of ``pairs`` (a, b, and whether either has more shingles than a sketch holds)."""
+    pairs = stored(pairs.distinct(), "pairs")
+    ends = lambda df: df.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # A sketch that is not full is the whole set; only larger sets are made again from their texts.
+    small = sketches.where(F.col("n") <= SKETCH).join(ends(pairs), "doc_id", "left_semi")
+    large = texts.join(ends(pairs.where("large")), "doc_id", "left_semi").mapInArrow(_sets(None), _SETS).where(F.col("n") > SKETCH)
+    sets = stored(small.unionByName(large).select("doc_id", "hashes"), "sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"{name}_set"))
-    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
     return stored(both.mapInArrow(_similar, "a long, b long"), "similar")
 
 
@@ -136,24 +147,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = stored(sketches.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")),
                   "same-sets")
     copies = sketches.where("n > 0").join(same.where("rows > 1"), "same").where("doc_id <> first").select("doc_id")
-    distinct = stored(sketches.where("n > 0").join(copies, "doc_id", "left_anti").select("doc_id", "n", "hashes"), "distinct")
-
-    counts = distinct.select("hashes").mapInArrow(_count_buckets, "bucket long, count long") \
-        .groupBy("bucket").agg(F.sum("count").alias("count")).toPandas()  # at most FREQUENCY_BUCKETS rows
-    frequency = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    frequency[counts["bucket"]] = counts["count"]
-    entries = stored(distinct.mapInArrow(_list_entries(frequency), "value long, doc_id long, n long, place long"), "entries")
+    distinct = sketches.where("n > 0").join(copies, "doc_id", "left_anti").select("doc_id", "n", "hashes")
+
+    counts = sketches.select("hashes").mapInArrow(_count_buckets, "bucket int, count int") \
+        .groupBy("bucket").agg(F.least(F.sum("count"), F.lit(2 ** 31 - 1)).cast("int").alias("count")).toArrow()
+    frequency = np.zeros(FREQUENCY_BUCKETS, np.int32)  # the table above has no more rows than this
+    frequency[counts.column("bucket").to_numpy()] = counts.column("count").to_numpy()
+    entries = stored(distinct.mapInArrow(_list_entries(frequency), "value long, doc_id long, n long, place long"), "entries") \
+        .repartition("value")  # one shuffle for both sides of the join below
     hubs = entries.groupBy("value").agg(F.min(F.struct("place", "doc_id", "n")).alias("hub"), F.count(F.lit(1)).alias("rows")) \
         .where("rows > 1").drop("rows")
     met = stored(entries.join(hubs, "value"), "met")
-    sets = stored(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets(None), _SETS)
-                  .select("doc_id", "hashes"), "sets")
-
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    pair = lambda x, y, n, other_n: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b"),
+                                     (F.greatest(n, other_n) > SKETCH).alias("large")]
     with_hub = met.where((F.col("doc_id") != F.col("hub.doc_id"))
                          & _may_be_similar(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"))) \
-        .select(*pair(F.col("doc_id"), F.col("hub.doc_id")))
-    links = _links(with_hub, sets)
+        .select(*pair(F.col("doc_id"), F.col("hub.doc_id"), F.col("n"), F.col("hub.n")))
+    links = _links(with_hub, sketches, texts)
     of = components(links)
     placed = met.join(of, met["doc_id"] == of["id"], "left") \
         .select("value", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"))
@@ -164,8 +174,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                   & (F.col("x.component") != F.col("y.component"))
                   & _may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))) \
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    of = components(links.unionByName(_links(rest, sets)))
+        .select(*pair(F.col("x.doc_id"), F.col("y.doc_id"), F.col("x.n"), F.col("y.n")))
+    of = components(links.unionByName(_links(rest, sketches, texts)))
 
     rows = sketches.select("doc_id", "n", "same").join(same, "same", "left").join(of, F.col("first") == of["id"], "left")
     component = F.coalesce("component", "first", "doc_id")
