@@ -107,7 +107,7 @@ def page_conversion(visits: DataFrame, path: list[int] | None = None) -> DataFra
     on_path = jumps.join(steps, ["src_page", "dst_page"], "inner")
     return on_path.join(views, "src_page", "inner").select(
         "src_page", "dst_page", "jumps", "views",
-        F.round(F.col("jumps").cast("decimal(38,10)") * 100 / F.col("views"), 2).cast("double").alias("pct"))
+        (F.expr("(20000 * jumps + views) div (2 * views)") / 100).alias("pct"))  # half up, in whole numbers
 
 
 def share_remark(counts: DataFrame, keys: list[str], label: str, weight: str,

@@ -22,12 +22,13 @@ PAIR_COLUMNS = ["product_id", "other_id", "score"]
 
 def load_catalog(products: DataFrame) -> DataFrame:
     """Catalogue rows with trimmed text and the category and tag lists."""
-    tags = F.trim(F.col("tags"))
-    tag_items = F.filter(F.transform(F.split(tags, "\\|", -1), lambda x: F.trim(x)), lambda x: x != "")
+    trim = lambda c: F.regexp_replace(c, "^\\s+|\\s+$", "")
+    tags = trim(F.col("tags"))
+    tag_items = F.filter(F.transform(F.split(tags, "\\|", -1), trim), lambda x: x != "")
     return products.select(
-        "product_id", F.trim("name").alias("name"), F.trim("image_url").alias("image_url"),
-        F.trim("categories").alias("categories"), tags.alias("tags"),
-        F.split(F.trim("categories"), "\\|", -1).alias("category_list"),
+        "product_id", trim("name").alias("name"), trim("image_url").alias("image_url"),
+        trim("categories").alias("categories"), tags.alias("tags"),
+        F.split(trim("categories"), "\\|", -1).alias("category_list"),
         F.when(tags.isNull(), F.array().cast("array<string>")).otherwise(tag_items).alias("tag_list"))
 
 
@@ -236,12 +237,12 @@ def online_recommendations(ratings: DataFrame, sims: DataFrame, recent: int = 20
     order = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
     latest = ratings.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= recent)
     last = latest.where(F.col("_n") == 1).select("user_id", F.col("product_id").alias("p"))
-    top_sims = sims.withColumn("_r", F.row_number().over(
-        Window.partitionBy("product_id").orderBy(F.col("score").desc(), F.col("other_id").asc())))
-    cands = last.join(top_sims.where(F.col("_r") <= candidates)
-                      .select(F.col("product_id").alias("p"), F.col("other_id").alias("c")), "p")
     rated = ratings.select("user_id", F.col("product_id").alias("c")).distinct()
-    cands = cands.join(rated, ["user_id", "c"], "left_anti")
+    similar = sims.select(F.col("product_id").alias("p"), F.col("other_id").alias("c"), F.col("score").alias("_sim"))
+    # Sums of floats differ in their last digits with the order of tasks; rounded ones tie as they should.
+    nearest = Window.partitionBy("user_id").orderBy(F.round("_sim", 10).desc(), F.col("c").asc())
+    cands = last.join(similar, "p").join(rated, ["user_id", "c"], "left_anti") \
+        .withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= candidates).select("user_id", "c")
     rec = latest.select("user_id", F.col("product_id").alias("q"), F.col("score").alias("s"))
     pairs = cands.join(rec, "user_id").join(
         sims.where(F.col("score") > min_sim).select(F.col("product_id").alias("c"), F.col("other_id").alias("q"),
@@ -251,7 +252,7 @@ def online_recommendations(ratings: DataFrame, sims: DataFrame, recent: int = 20
         F.count_if(F.col("s") > 3).alias("_hi"), F.count_if(F.col("s") <= 3).alias("_lo"))
     score = F.col("_m") + F.log10(F.greatest(F.col("_hi"), F.lit(1))) - F.log10(F.greatest(F.col("_lo"), F.lit(1)))
     out = scored.select("user_id", F.col("c").alias("product_id"), score.alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    w = Window.partitionBy("user_id").orderBy(F.round("score", 10).desc(), F.col("product_id").asc())
     return out.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "product_id", "score")
 
 

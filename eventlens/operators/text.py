@@ -23,7 +23,7 @@ def inverted_index(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     """One row per (word, document) with the word's occurrences there; words
     that are blank after trimming are left out."""
     return docs.select(F.col(doc).alias("doc_id"), F.explode(words(F.col(text))).alias("word")) \
-        .where(F.trim(F.col("word")) != F.lit("")) \
+        .where(F.col("word").rlike("\\S")) \
         .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -203,15 +203,14 @@ sims AS (SELECT p, q, dot / (na.nm * nb.nm) AS score FROM dots
 ev AS (SELECT user_id, product_id, score, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, seq DESC) AS n
          FROM ratings),
 last AS (SELECT user_id, product_id AS p FROM ev WHERE n = 1),
-cands AS (SELECT l.user_id, s.q AS c FROM last l JOIN sims s ON s.p = l.p
-           QUALIFY row_number() OVER (PARTITION BY l.user_id ORDER BY s.score DESC, s.q) <= 20),
-fresh AS (SELECT * FROM cands c WHERE NOT EXISTS
-           (SELECT 1 FROM ratings r WHERE r.user_id = c.user_id AND r.product_id = c.c)),
+fresh AS (SELECT l.user_id, s.q AS c FROM last l JOIN sims s ON s.p = l.p
+           WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = l.user_id AND r.product_id = s.q)
+           QUALIFY row_number() OVER (PARTITION BY l.user_id ORDER BY round(s.score, 10) DESC, s.q) <= 20),
 sc AS (SELECT f.user_id, f.c, avg(s.score * e.score) AS m, count(*) FILTER (WHERE e.score > 3) AS hi,
               count(*) FILTER (WHERE e.score <= 3) AS lo
          FROM fresh f JOIN ev e ON e.user_id = f.user_id AND e.n <= 20 JOIN sims s ON s.p = f.c AND s.q = e.product_id
         GROUP BY 1, 2)
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY m + log10(greatest(hi, 1)) - log10(greatest(lo, 1))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(m + log10(greatest(hi, 1)) - log10(greatest(lo, 1)), 10)
                      DESC, c) AS INTEGER) AS rank,
        c AS product_id, m + log10(greatest(hi, 1)) - log10(greatest(lo, 1)) AS score
   FROM sc

@@ -9,11 +9,13 @@ numbering is needed.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SCHEME = "^([A-Za-z0-9+.-]+:)/+"
 SEQ = "seq"  # name of the table-order column added by ``read_table(ordered=True)``
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -142,8 +144,11 @@ def _order_column(spark: SparkSession, df: DataFrame) -> Column:
         return row
     # File list is metadata held by the Spark driver anyway; its size is the
     # number of files, not rows. Each file gets a range of 2^40 positions.
-    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-    return index[F.col("_metadata.file_path")].cast("long") * F.lit(1 << 40) + row
+    # One path may be written with one or three slashes after its scheme.
+    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(re.sub(SCHEME, r"\1", f)), F.lit(i))])
+    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "$1")
+    unknown = F.raise_error(F.concat(F.lit("no place in table order for a row of "), path)).cast("int")
+    return F.coalesce(F.try_element_at(index, path), unknown).cast("long") * F.lit(1 << 40) + row
 
 
 # Tables whose rows are long texts: per-row work is large for few bytes, so
