@@ -45,12 +45,12 @@ def test_skew_join_matches_plain_join(spark):
 
 
 def test_two_level_aggregate_and_profile(spark):
-    df = spark.createDataFrame([("a", 0, 1), ("a", 0, 2), ("b", 0, 3), ("b", 1, 4), ("b", 1, 5), ("a", 1, 6)],
+    df = spark.createDataFrame([("red", 7, 12), ("red", 7, 3), ("blue", 7, 8), ("red", 9, 1), ("green", 9, 20)],
                                "k string, bucket int, v int")
-    got = {r.k: r.total for r in rel.two_level_aggregate(df, "k", "bucket", "v", 5).collect()}
-    assert got == {"a": 11, "b": 10}
+    got = {r.k: r.total for r in rel.two_level_aggregate(df, "k", "bucket", "v", 4).collect()}
+    assert got == {"red": 16, "blue": 8, "green": 20}
     prof = {r.bucket: (r.rows, r.max_value, r.sum_of_max) for r in rel.partition_profile(df, "v", "bucket").collect()}
-    assert prof == {0: (3, 3, 9), 1: (3, 6, 9)}
+    assert prof == {7: (3, 12, 32), 9: (2, 20, 32)}
 
 
 def test_subtract_keeps_duplicates_and_zip(spark):
