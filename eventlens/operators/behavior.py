@@ -9,6 +9,8 @@ the highest time seen before it (``prior_max``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,3 +157,40 @@ def channel_stats(events: DataFrame, size: int = DAY, slide: int = 5,
     counts = sliding_counts(kept, ["channel", "action"], "ts", size, slide, out="count")
     return counts.select(F.timestamp_seconds("window_start").alias("window_start"),
                          F.timestamp_seconds("window_end").alias("window_end"), "channel", "action", "count")
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Per category, users with a view, with a cart action at or after their
+    first view, and with a purchase at or after that cart action.
+
+    Each step is an aggregate of its own rows only, so no task holds all the
+    actions of a busy user."""
+    who = ["category_id", "user_id"]
+
+    def first(behavior: str, name: str) -> DataFrame:
+        return events.where(F.col("behavior") == behavior).select(*who, F.col("ts").alias(name))
+
+    def then(done: DataFrame, before: str, step: DataFrame, name: str) -> DataFrame:
+        same = F.col("d.category_id").eqNullSafe(F.col("s.category_id")) & (F.col("d.user_id") == F.col("s.user_id"))
+        return step.alias("s").join(done.alias("d"), same & (F.col(name) >= F.col(before))) \
+            .groupBy("s.category_id", "s.user_id").agg(F.min(name).alias(name))
+
+    viewed = first("pv", "viewed_at").groupBy(*who).agg(F.min("viewed_at").alias("viewed_at"))
+    carted = then(viewed, "viewed_at", first("cart", "carted_at"), "carted_at")
+    bought = then(carted, "carted_at", first("buy", "bought_at"), "bought_at")
+    steps = [("viewers", viewed), ("carters", carted), ("buyers", bought)]
+    reached = reduce(DataFrame.unionByName, [df.select("category_id", F.lit(name).alias("step")) for name, df in steps])
+    return reached.groupBy("category_id").agg(*[F.count_if(F.col("step") == name).alias(name) for name, _ in steps])
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Users first seen on each UTC day, and how many of them are active on
+    each day since. A user's rows shrink to one per active day first."""
+    days = events.select("user_id", F.floor(F.col("ts") / 86_400).cast("int").alias("day")).distinct()
+    since = days.withColumn("cohort", F.min("day").over(Window.partitionBy("user_id")))
+    active = since.groupBy("cohort", (F.col("day") - F.col("cohort")).alias("day_no")) \
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    # On its first day the whole cohort is active.
+    size = F.max("active_users").over(Window.partitionBy("cohort"))
+    return active.select(F.date_from_unix_date("cohort").alias("cohort_day"), "day_no", size.alias("cohort_users"),
+                         "active_users")

@@ -7,8 +7,12 @@ pay. Click ids use -1 and id lists use the text ``null`` for "absent".
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.lists import id_list
 from eventlens.operators.windows import global_row_number
@@ -199,3 +203,47 @@ def visit_product_lookup(visits: DataFrame, products: DataFrame, max_broadcast_r
     no_product = base.where(absent).withColumn("product_name", F.lit(""))
     with_product = base.where(~absent).join(names, "click_product_id", "left").select(*out_cols)
     return no_product.unionByName(with_product)
+
+
+@F.arrow_udf(T.StringType())
+def _plain_keyword(raw: pa.Array) -> pa.Array:
+    """Composed (NFC), lower-case and without outer white space."""
+    return pa.array([text and normalize("NFC", text).lower().strip() for text in raw.to_pylist()], pa.string())
+
+
+def search_keywords(visits: DataFrame) -> DataFrame:
+    """Per keyword: searches, sessions that searched for it, and searches that
+    led to a click before the session's next search.
+
+    A session is reduced to its distinct seconds before it is read in order."""
+    keyword = _plain_keyword(F.when(F.col("search_keyword") != "null", F.col("search_keyword")))
+    actions = visits.select("session_id", "action_time", F.nullif(keyword, F.lit("")).alias("keyword"),
+                            (F.col("click_category_id") > -1).alias("click")) \
+        .where(F.col("keyword").isNotNull() | F.col("click"))
+    moments = actions.groupBy("session_id", "action_time", "keyword") \
+        .agg(F.count(F.lit(1)).alias("n"), F.max("click").alias("click")) \
+        .groupBy("session_id", "action_time").agg(
+            F.max("click").alias("click"),
+            F.collect_list(F.when(F.col("keyword").isNotNull(), F.struct("keyword", "n"))).alias("searched"))
+    later = Window.partitionBy("session_id").orderBy(F.desc("action_time")).rowsBetween(Window.unboundedPreceding, -1)
+    time = F.col("action_time")
+    next_click = F.min(F.when(F.col("click"), time)).over(later)
+    next_search = F.min(F.when(F.size("searched") > 0, time)).over(later)
+    led = next_click.isNotNull() & (next_search.isNull() | (next_click < next_search))
+    searches = moments.withColumn("led", led).select("session_id", "led", F.inline("searched"))
+    return searches.groupBy("keyword").agg(
+        F.sum("n").alias("searches"), F.count_distinct("session_id").alias("sessions"),
+        F.sum(F.when(F.col("led"), F.col("n")).otherwise(0)).alias("clicked"))
+
+
+def session_products(visits: DataFrame) -> DataFrame:
+    """Per session, the products clicked, ordered and paid: one ascending list
+    each, repeats kept, in one pass over the log. Sessions without any of them
+    give no row."""
+    click = F.col("click_product_id")
+    lists = {"clicked": F.when(click != -1, F.array(click)).otherwise(F.array().cast("array<bigint>")),
+             "ordered": id_list(F.col("order_product_ids")), "paid": id_list(F.col("pay_product_ids"))}
+    some = visits.select("session_id", *[ids.alias(name) for name, ids in lists.items()]) \
+        .where(" or ".join(f"size({name}) > 0" for name in lists))
+    return some.groupBy("session_id").agg(
+        *[F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists])

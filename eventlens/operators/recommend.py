@@ -72,9 +72,10 @@ def _rank_per_product(pairs: DataFrame, k: int | None) -> DataFrame:
     return ranked.where(F.col("rank") <= k) if k else ranked
 
 
-def item_cf(ratings: DataFrame, k: int = 10) -> DataFrame:
+def item_cf(ratings: DataFrame, k: int = 10, digits: int | None = None) -> DataFrame:
     """Per product, the ``k`` products most often rated by the same users:
-    ``co(p, q) / sqrt(n(p) * n(q))`` with every rating row counted."""
+    ``co(p, q) / sqrt(n(p) * n(q))`` with every rating row counted, rounded to
+    ``digits`` before ranking if given."""
     per_user = ratings.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
     n = per_user.groupBy("product_id").agg(F.sum("c").alias("n"))
     a = per_user.select("user_id", F.col("product_id").alias("a"), F.col("c").alias("ca"))
@@ -85,6 +86,8 @@ def item_cf(ratings: DataFrame, k: int = 10) -> DataFrame:
     nb = n.select(F.col("product_id").alias("b"), F.col("n").alias("nb"))
     scored = co.join(na, "a").join(nb, "b") \
         .select("a", "b", (F.col("co") / F.sqrt(F.col("na") * F.col("nb"))).alias("score"))
+    if digits is not None:
+        scored = scored.withColumn("score", F.round("score", digits))
     ranked = _rank_per_product(_mirror(scored), k)
     return ranked.select("product_id", F.col("rank").cast("int"), "other_id", "score")
 
@@ -288,13 +291,63 @@ def similar_product_details(sims: DataFrame, products: DataFrame, n: int = 10) -
                                                         "image_url", "categories")
 
 
-def extract_ratings(lines: DataFrame, prefix: str = "PRODUCT_RATING_PREFIX:", sep: str = "|") -> DataFrame:
-    """Rating messages ``<prefix>user|product|score|ts`` from a log; lines
-    without the prefix are skipped and unparsable fields are NULL."""
-    body = F.substring_index(F.col("value"), prefix, -1)
-    parts = F.split(body, "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1)
-    return lines.where(F.col("value").contains(prefix)).select(
-        F.trim(F.get(parts, 0)).try_cast("long").alias("user_id"),
-        F.trim(F.get(parts, 1)).try_cast("long").alias("product_id"),
-        F.trim(F.get(parts, 2)).try_cast("double").alias("score"),
-        F.trim(F.get(parts, 3)).try_cast("long").alias("ts"))
+def rating_messages(lines: DataFrame, prefix: str = "product_rating_prefix:") -> DataFrame:
+    """The text between the first ``prefix`` of a log line and the next one or
+    the line's end, without outer white space; other lines are skipped."""
+    body = F.get(F.split("line", f"\\Q{prefix}\\E", -1), 1)
+    return lines.where(F.col("line").contains(prefix)).select(F.regexp_replace(body, "^\\s+|\\s+$", "").alias("message"))
+
+
+def extract_ratings(lines: DataFrame, prefix: str = "product_rating_prefix:", sep: str = "|") -> DataFrame:
+    """Ratings ``<prefix>user|product|score|ts`` of a log. Messages with fewer
+    than four fields or with a field that is no plain number give no row."""
+    parts = F.split("message", f"\\Q{sep}\\E", -1)
+
+    def number(i: int, kind: str, pattern: str = "[0-9]+"):
+        return F.when(F.get(parts, i).rlike(f"^{pattern}\\z"), F.get(parts, i).try_cast(kind))
+
+    return rating_messages(lines, prefix).select(
+        number(0, "long").alias("user_id"), number(1, "long").alias("product_id"),
+        number(2, "double", "[0-9]+(\\.[0-9]+)?").alias("score"), number(3, "long").alias("ts")).dropna()
+
+
+def time_of_share(rows: DataFrame, t: str, part: int, whole: int) -> int | None:
+    """The time of row number ``ceil(part * n / whole)`` of ``n`` in order of ``t``.
+
+    Rows are counted per second and day; one number reaches the Spark driver."""
+    day = F.floor(F.col(t) / 86_400)
+    seconds = rows.groupBy(t).agg(F.count(F.lit(1)).alias("n")).withColumn("day", day)
+    days = seconds.groupBy("day").agg(F.sum("n").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    upto = F.sum("n").over(Window.partitionBy("day").orderBy(t)) + F.col("before")
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return seconds.join(days.select("day", before.alias("before")), "day").select(t, upto.alias("upto")) \
+        .where(F.col("upto") * whole >= total * part).agg(F.min(t)).first()[0]
+
+
+def recommendation_hit_rate(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Per user, how many of the ``k`` products recommended from the first four
+    fifths of all ratings the user rates in the last fifth."""
+    cut = F.lit(time_of_share(ratings, "ts", 4, 5))
+    train = ratings.where(F.col("ts") <= cut)
+    known = train.select("user_id", "product_id").distinct()
+    relevant = ratings.where(F.col("ts") > cut).select("user_id", "product_id").distinct() \
+        .join(known, ["user_id", "product_id"], "left_anti") \
+        .join(known.select("user_id").distinct(), "user_id", "left_semi").withColumn("relevant", F.lit(True))
+    near = item_cf(train, k, digits=9).select("product_id", "other_id", "score")
+    scored = known.join(near, "product_id").groupBy("user_id", F.col("other_id").alias("product_id")) \
+        .agg(F.round(F.sum("score"), 9).alias("score")).join(known, ["user_id", "product_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    listed = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k) \
+        .select("user_id", "product_id", F.lit(True).alias("listed"))
+    both = relevant.join(listed, ["user_id", "product_id"], "full_outer")
+    return both.groupBy("user_id").agg(F.count("relevant").alias("relevant"), F.count("listed").alias("recommended"),
+                                       F.count_if(F.col("relevant") & F.col("listed")).alias("hits")) \
+        .where(F.col("relevant") > 0)
+
+
+def precision_and_recall(rates: DataFrame) -> DataFrame:
+    """One row with the share of recommended products that are relevant, and of
+    relevant ones that are recommended, over all users of ``recommendation_hit_rate``."""
+    return rates.agg(F.try_divide(F.sum("hits"), F.sum("recommended")).alias("precision"),
+                     F.try_divide(F.sum("hits"), F.sum("relevant")).alias("recall"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import prior_max, sliding_counts, top_n_per_window
+from eventlens.functions.strings import java_string_hash
+from eventlens.operators.windows import global_row_number, prior_max, sliding_counts, top_n_per_window
 
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
@@ -115,3 +116,32 @@ def hot_pages(lines: DataFrame, size: int = 600, slide: int = 5, n: int = 5,
     ranked = top_n_per_window(counts, "window_end", "url", "views", n)
     return ranked.select(F.timestamp_seconds("window_end").alias("window_end"),
                          F.col("rank").cast("int"), "url", "views")
+
+
+def traffic_sorted(lines: DataFrame, buckets: int = 3) -> DataFrame:
+    """Traffic records (tab-separated, the byte counts third and second from
+    the end) with their total, spread over ``buckets`` by a hash of the phone
+    and numbered within each by total, largest first.
+
+    Positions come from one global order, so a bucket may span many tasks."""
+    f = F.split("line", "\t", -1)
+
+    def size(i: int):
+        text = F.try_element_at(f, F.lit(i))
+        return F.when(text.rlike("^[0-9]+\\z"), text.try_cast("long"))
+
+    bucket = F.pmod(java_string_hash(F.col("phone")).cast("long"), F.lit(1 << 31)) % buckets
+    records = lines.where(F.size(f) >= 7).select(F.get(f, 1).alias("phone"), size(-3).alias("up"), size(-2).alias("down")) \
+        .where("up is not null and down is not null") \
+        .select(bucket.cast("int").alias("bucket"), "phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+    placed = global_row_number(records, [F.col("bucket"), F.desc("total"), F.col("phone"), F.col("up")], "_place")
+    starts = placed.groupBy("bucket").agg(F.min("_place").alias("_start"))
+    return placed.join(starts, "bucket").select(
+        "bucket", (F.col("_place") - F.col("_start") + 1).alias("position"), "phone", "up", "down", "total")
+
+
+def write_traffic_buckets(records: DataFrame, path: str) -> None:
+    """Each bucket as a text folder of its own, its files in order of position."""
+    line = F.concat_ws("\t", "phone", "up", "down", "total").alias("value")
+    records.repartitionByRange("bucket", "position").sortWithinPartitions("bucket", "position") \
+        .select("bucket", line).write.partitionBy("bucket").text(path)

@@ -8,8 +8,10 @@ add to the view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import behavior as ops
+from eventlens.operators import relational
 from eventlens.sources.tables import read_table
 
 
@@ -71,6 +73,40 @@ def dynamic_action_pattern(spark: SparkSession, data_dir: str,
     return ops.dynamic_action_pattern(_ordered(spark, data_dir), pat)
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, users who view, then put in the cart, then buy."""
+    return ops.purchase_funnel(read_table(spark, data_dir, "user_behavior",
+                                          columns=["category_id", "user_id", "behavior", "ts"]))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by first active day, and those active again on each later day."""
+    return ops.user_retention(read_table(spark, data_dir, "user_behavior", columns=["user_id", "ts"]))
+
+
+def versioned_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action with the item's price in force at that moment."""
+    actions = read_table(spark, data_dir, "user_behavior", columns=["user_id", "item_id", "behavior", "ts"])
+    prices = read_table(spark, data_dir, "item_prices", ordered=True)
+    return relational.value_in_force(actions, prices, "item_id", "ts", "price", "seq")
+
+
+def subtract_rows(spark: SparkSession, data_dir: str, left: str = "pv", right: str = "buy") -> DataFrame:
+    """``left`` actions on items that the user has no ``right`` action on."""
+    actions = read_table(spark, data_dir, "user_behavior", columns=["user_id", "item_id", "category_id", "behavior"])
+
+    def of(behavior: str) -> DataFrame:
+        return actions.where(F.col("behavior") == behavior).drop("behavior")
+
+    return relational.subtract_rows(of(left), of(right).distinct())
+
+
+def keyed_timer(spark: SparkSession, data_dir: str, delay: int = 5) -> DataFrame:
+    """One signal per user and moment, ``delay`` seconds after an action."""
+    actions = read_table(spark, data_dir, "user_behavior", columns=["user_id", "ts"])
+    return relational.keyed_timer(actions, "user_id", "ts", delay).withColumnRenamed("fire_at", "fire_ts")
+
+
 _SEEN = """seen AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
                   FROM user_behavior)"""
 
@@ -144,3 +180,41 @@ WITH r AS (SELECT user_id, ts, behavior,
              FROM user_behavior WHERE user_id IS NOT NULL AND ts IS NOT NULL)
 SELECT user_id, ts, previous, behavior FROM r WHERE rn > 1 AND previous = 'pv' AND behavior = 'buy'
 """
+
+PURCHASE_FUNNEL_SQL = """
+WITH v AS (SELECT category_id, user_id, min(ts) AS t FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT v.category_id, v.user_id, min(b.ts) AS t
+        FROM v LEFT JOIN user_behavior b ON b.behavior = 'cart' AND b.user_id = v.user_id AND b.ts >= v.t
+                                        AND b.category_id IS NOT DISTINCT FROM v.category_id GROUP BY ALL),
+p AS (SELECT c.category_id, c.user_id, c.t AS carted, min(b.ts) AS t
+        FROM c LEFT JOIN user_behavior b ON b.behavior = 'buy' AND b.user_id = c.user_id AND b.ts >= c.t
+                                        AND b.category_id IS NOT DISTINCT FROM c.category_id GROUP BY ALL)
+SELECT category_id, count(*) AS viewers, count(carted) AS carters, count(t) AS buyers FROM p GROUP BY category_id
+"""
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ts // 86400 AS day FROM user_behavior),
+f AS (SELECT user_id, min(day) AS first FROM d GROUP BY user_id),
+s AS (SELECT first, count(*) AS n FROM f GROUP BY first)
+SELECT DATE '1970-01-01' + first::INTEGER AS cohort_day, (day - first)::INTEGER AS day_no,
+       any_value(n) AS cohort_users, count(*) AS active_users
+  FROM d JOIN f USING (user_id) JOIN s USING (first) GROUP BY first, day
+"""
+
+VERSIONED_LOOKUP_SQL = """
+WITH p AS (SELECT item_id, ts, price FROM item_prices
+           QUALIFY row_number() OVER (PARTITION BY item_id, ts ORDER BY seq DESC) = 1)
+SELECT b.user_id, b.item_id, b.behavior, b.ts, p.price
+  FROM user_behavior b ASOF JOIN p ON b.item_id = p.item_id AND b.ts >= p.ts WHERE p.price IS NOT NULL
+"""
+
+SUBTRACT_ROWS_SQL = """
+SELECT user_id, item_id, category_id FROM user_behavior v
+ WHERE behavior = 'pv' AND NOT EXISTS (
+       SELECT 1 FROM user_behavior b WHERE b.behavior = 'buy' AND b.user_id = v.user_id AND b.item_id = v.item_id
+                                       AND b.category_id IS NOT DISTINCT FROM v.category_id)
+"""
+
+KEYED_TIMER_SQL = """
+SELECT DISTINCT user_id, ts + 5 AS fire_ts FROM user_behavior
+"""

@@ -107,6 +107,16 @@ def similar_product_details(spark: SparkSession, data_dir: str, n: int = 10) ->
     return ops.similar_product_details(ops.content_similarity(products), products, n)
 
 
+def extract_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings parsed from the shop application's log."""
+    return ops.extract_ratings(read_table(spark, data_dir, "app_log"))
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How well recommendations from earlier ratings predict later ones."""
+    return ops.recommendation_hit_rate(_ratings(spark, data_dir), k)
+
+
 LOAD_CATALOG_SQL = """
 SELECT product_id, trim(name) AS name, trim(image_url) AS image_url, trim(categories) AS categories,
        trim(tags) AS tags, string_split(trim(categories), '|') AS category_list,
@@ -215,3 +225,32 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(m +
        c AS product_id, m + log10(greatest(hi, 1)) - log10(greatest(lo, 1)) AS score
   FROM sc
 """
+
+EXTRACT_RATINGS_SQL = """
+WITH m AS (SELECT string_split(trim(string_split(line, 'product_rating_prefix:')[2], E' \\t\\r\\n'), '|') AS f
+             FROM app_log WHERE contains(line, 'product_rating_prefix:')),
+r AS (SELECT TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS product_id,
+             TRY_CAST(f[3] AS DOUBLE) AS score, TRY_CAST(f[4] AS BIGINT) AS ts
+        FROM m WHERE len(f) >= 4 AND regexp_full_match(f[1] || '|' || f[2] || '|' || f[4], '[0-9]+[|][0-9]+[|][0-9]+')
+                 AND regexp_full_match(f[3], '[0-9]+([.][0-9]+)?'))
+SELECT * FROM r WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+RECOMMENDATION_HIT_RATE_SQL = """
+WITH o AS (SELECT ts, row_number() OVER (ORDER BY ts) AS i, count(*) OVER () AS n FROM ratings),
+cut AS (SELECT ts AS t FROM o WHERE i = (4 * n + 4) // 5),
+a AS (SELECT user_id, product_id, count(*) AS c FROM ratings, cut WHERE ts <= t GROUP BY ALL),
+b AS (SELECT DISTINCT user_id, product_id FROM ratings, cut WHERE ts > t AND user_id IN (SELECT user_id FROM a)
+      EXCEPT SELECT user_id, product_id FROM a),
+n AS (SELECT product_id, sum(c) AS n FROM a GROUP BY ALL),
+co AS (SELECT x.product_id AS p, y.product_id AS q, sum(x.c * y.c) AS co
+         FROM a x JOIN a y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY ALL),
+s AS (SELECT p, q, round(co / sqrt(x.n * y.n), 9) AS score FROM co JOIN n x ON x.product_id = p JOIN n y ON y.product_id = q
+      QUALIFY row_number() OVER (PARTITION BY p ORDER BY score DESC, q) <= 10),
+u AS (SELECT user_id, q AS product_id, round(sum(score), 9) AS score FROM a JOIN s ON p = product_id GROUP BY ALL),
+l AS (SELECT user_id, product_id FROM u ANTI JOIN a USING (user_id, product_id)
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) <= 10)
+SELECT b.user_id, count(*) AS relevant, (SELECT count(*) FROM l WHERE l.user_id = b.user_id) AS recommended,
+       count(l.product_id) AS hits
+  FROM b LEFT JOIN l ON l.user_id = b.user_id AND l.product_id = b.product_id GROUP BY b.user_id
+"""

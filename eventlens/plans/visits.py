@@ -63,6 +63,19 @@ def ingest_visit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(read_table(spark, data_dir, "visit_actions"))[0]
 
 
+def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, sessions and searches followed by a click, per keyword."""
+    return ops.search_keywords(read_table(
+        spark, data_dir, "visit_actions", columns=["session_id", "action_time", "search_keyword", "click_category_id"]))
+
+
+def cogroup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products clicked, ordered and paid in each session."""
+    return ops.session_products(read_table(
+        spark, data_dir, "visit_actions",
+        columns=["session_id", "click_product_id", "order_product_ids", "pay_product_ids"]))
+
+
 _ACTS_SQL = """
 acts AS (
   SELECT click_category_id AS category_id, 0 AS kind, session_id FROM visit_actions
@@ -164,3 +177,28 @@ SELECT v.session_id, v.action_time, v.click_product_id,
        CASE WHEN v.click_product_id = -1 THEN '' ELSE coalesce(p.name, '') END AS product_name
   FROM visit_actions v LEFT JOIN products p ON v.click_product_id = p.product_id
 """
+
+SEARCH_KEYWORDS_SQL = """
+WITH s AS (SELECT session_id, action_time AS t, trim(lower(nfc_normalize(search_keyword)), E' \\t\\r\\n') AS keyword
+             FROM visit_actions WHERE search_keyword <> 'null'),
+k AS (SELECT *, row_number() OVER () AS id FROM s WHERE keyword <> ''),
+d AS (SELECT DISTINCT session_id, t FROM k),
+n AS (SELECT *, lead(t) OVER (PARTITION BY session_id ORDER BY t) AS upto FROM d),
+c AS (SELECT DISTINCT n.session_id, n.t FROM n JOIN visit_actions v
+          ON v.session_id = n.session_id AND v.click_category_id > -1 AND v.action_time > n.t
+         AND (n.upto IS NULL OR v.action_time < n.upto))
+SELECT keyword, count(*) AS searches, count(DISTINCT k.session_id) AS sessions, count(c.t) AS clicked
+  FROM k LEFT JOIN c ON c.session_id = k.session_id AND c.t = k.t GROUP BY keyword
+"""
+
+COGROUP_SESSIONS_SQL = """
+WITH r AS (SELECT session_id, 'c' AS kind, click_product_id AS id FROM visit_actions WHERE click_product_id <> -1
+           UNION ALL
+           SELECT session_id, 'o', TRY_CAST(unnest(string_split(order_product_ids, ',')) AS BIGINT) FROM visit_actions
+           UNION ALL
+           SELECT session_id, 'p', TRY_CAST(unnest(string_split(pay_product_ids, ',')) AS BIGINT) FROM visit_actions)
+SELECT session_id, coalesce(list(id ORDER BY id) FILTER (WHERE kind = 'c'), []) AS clicked,
+       coalesce(list(id ORDER BY id) FILTER (WHERE kind = 'o'), []) AS ordered,
+       coalesce(list(id ORDER BY id) FILTER (WHERE kind = 'p'), []) AS paid
+  FROM r WHERE id IS NOT NULL GROUP BY session_id
+"""

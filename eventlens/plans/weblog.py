@@ -34,6 +34,11 @@ def traffic_top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return ops.traffic_top_clients(read_table(spark, data_dir, "access_lines"), n)
 
 
+def traffic_sorted(spark: SparkSession, data_dir: str, buckets: int = 3) -> DataFrame:
+    """Traffic records by client bucket, largest total first."""
+    return ops.traffic_sorted(read_table(spark, data_dir, "traffic_lines"), buckets)
+
+
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five pages per sliding ten-minute window, in arrival order."""
     return ops.hot_pages(read_table(spark, data_dir, "access_lines", ordered=True))
@@ -117,3 +122,17 @@ SELECT make_timestamp(wend * 1000000) AS window_end,
        CAST(row_number() OVER (PARTITION BY wend ORDER BY views DESC, url) AS INTEGER) AS rank, url, views
   FROM cnt QUALIFY rank <= 5
 """
+
+TRAFFIC_SORTED_SQL = """
+WITH f AS (SELECT string_split(line, chr(9)) AS f FROM traffic_lines),
+t AS (SELECT f[2] AS phone, CASE WHEN regexp_full_match(f[-3], '[0-9]+') THEN TRY_CAST(f[-3] AS BIGINT) END AS up,
+             CASE WHEN regexp_full_match(f[-2], '[0-9]+') THEN TRY_CAST(f[-2] AS BIGINT) END AS down
+        FROM f WHERE len(f) >= 7),
+h AS (SELECT *, up + down AS total,
+             list_reduce(list_prepend(0::BIGINT, list_transform(string_split(phone, ''), lambda c: ord(c)::BIGINT)),
+                         lambda a, c: (a * 31 + c) % 2147483648) % 3 AS bucket
+        FROM t WHERE up IS NOT NULL AND down IS NOT NULL)
+SELECT bucket::INTEGER AS bucket, row_number() OVER (PARTITION BY bucket ORDER BY total DESC, phone, up) AS position,
+       phone, up, down, total
+  FROM h
+"""

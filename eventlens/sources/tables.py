@@ -100,6 +100,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("score", T.DoubleType()),
         T.StructField("ts", T.LongType()),
     ]),
+    "item_prices": T.StructType([
+        T.StructField("item_id", T.LongType()),
+        T.StructField("price", T.DecimalType(18, 2)),
+        T.StructField("ts", T.LongType()),
+    ]),
+    "traffic_lines": T.StructType([T.StructField("line", T.StringType())]),
+    "app_log": T.StructType([T.StructField("line", T.StringType())]),
     "events": T.StructType([
         T.StructField("event_id", T.LongType()),
         T.StructField("ts", T.TimestampNTZType()),

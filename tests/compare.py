@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["user_behavior", "visit_actions", "city_info", "products", "access_lines", "ad_clicks",
           "logins", "order_events", "receipts", "transactions", "rule_updates", "ratings", "events",
-          "documents", "lineitem"]
+          "documents", "lineitem", "item_prices", "traffic_lines", "app_log"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

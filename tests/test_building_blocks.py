@@ -63,19 +63,13 @@ def test_subtract_keeps_duplicates_and_zip(spark):
     assert got == [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")]
 
 
-def test_route_bucket_timer_traffic(spark):
+def test_route_bucket_timer(spark):
     df = spark.createDataFrame([("s1", 35.0, 1), ("s2", 20.0, 2), ("s1", 31.0, 2)], "id string, temp double, t long")
     routed = {(r.id, r.temp): r.route for r in rel.route(df, [("high", F.col("temp") > 30)], "low").collect()}
     assert routed == {("s1", 35.0): "high", ("s2", 20.0): "low", ("s1", 31.0): "high"}
     buckets = {r.id: r.bucket for r in rel.bucket_by_rule(df, "id", {"s1": 0}, 1).collect()}
     assert buckets == {"s1": 0, "s2": 1}
     assert rel.keyed_timer(df, "id", "t", 5).count() == 3
-    traffic = spark.createDataFrame([("p1", 1, 2), ("p2", 10, 1), ("p1", 4, 4)], "phone string, up long, down long")
-    out = rel.traffic_sorted(traffic, "phone", "up", "down", 2).collect()
-    per_bucket = {}
-    for r in out:
-        per_bucket.setdefault(r.bucket, []).append(r.total)
-    assert all(v == sorted(v, reverse=True) for v in per_bucket.values()) and len(out) == 3
 
 
 def test_observe_metrics(spark):
@@ -131,5 +125,5 @@ def test_extra_sources(spark):
     files.write_columnar(df, os.path.join(base, "orc"), "orc", "ignore")
     assert files.sql_query(spark, f"SELECT count(*) FROM orc.`{base}/orc`").first()[0] == 2
     assert files.sql_query(spark, "SELECT v FROM t1", t1=df).first()[0] == "a"
-    lines = spark.createDataFrame([("x PRODUCT_RATING_PREFIX:4|17|4.5|100",), ("noise",)], "value string")
+    lines = spark.createDataFrame([("x product_rating_prefix:4|17|4.5|100",), ("noise",)], "line string")
     assert [tuple(r) for r in recommend.extract_ratings(lines).collect()] == [(4, 17, 4.5, 100)]
