@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 
 import numpy as np
 
 CACHED_WORDS = 1_000_000
 BATCH_WORDS = 5_000
 LONGEST_CACHED = 64
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordTokenizer:
@@ -16,10 +19,12 @@ class WordTokenizer:
 
     No token of such a vocabulary spans white space, so the ids of a text are
     those of its white-space separated words in order. Words repeat, so their
-    ids are kept (as little-endian 32-bit integers); unseen words are
-    tokenized together, with a digit between them as a mark to cut at. The
-    cache starts anew at ``CACHED_WORDS`` words, which bounds a worker's memory
-    and changes no result.
+    ids are kept (as little-endian 32-bit integers). Unseen words of plain
+    letters go straight to the model, without punctuation at their end, which
+    is a word of its own there; the others are tokenized together, with a digit
+    between them as a mark to cut at. The cache starts anew at
+    ``CACHED_WORDS`` words, which bounds a worker's memory and changes no
+    result.
     """
 
     def __init__(self, path: str):
@@ -35,7 +40,25 @@ class WordTokenizer:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> set[bytes]:
+        """Store the ids of ``words``; returns all entries made."""
+        ends = {w: len(core) for w in words if len(core := w.rstrip(PUNCTUATION)) < len(w) and _ends_in_letter(core)
+                and b"<|" not in w}
+        parts = {part for w, n in ends.items() for part in (w[:n], w[n:])}
+        made = (parts | (words - ends.keys())) - self._ids.keys()
+        self._tokenize(made)
+        for w, n in ends.items():
+            self._ids[w] = self._ids[w[:n]] + self._ids[w[n:]]
+        return made | ends.keys()
+
+    def _tokenize(self, words: set[bytes]) -> None:
+        # A run of lower-case ASCII letters is one word to the model as it stands.
+        letters = {w for w in words if w.isalpha() and w.islower()}
+        pieces = self._model.model.tokenize
+        for w in letters:
+            ids = [piece.id for piece in pieces(w.decode())]
+            self._ids[w] = struct.pack(f"<{len(ids)}I", *ids)
+        words = words - letters
         plain = [w for w in words if b"0" not in w]
         for i in range(0, len(plain), BATCH_WORDS):
             part = plain[i:i + BATCH_WORDS]
@@ -56,15 +79,19 @@ class WordTokenizer:
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
         known = self._ids
-        unseen = {w for words in split for w in words if w not in known}
-        self._learn(list(unseen))
-        out = [b"".join([known[w] for w in words]) for words in split]
-        for w in unseen:
+        made = self._learn(set().union(*split).difference(known))
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        for w in made:
             if len(w) > LONGEST_CACHED:
                 del known[w]
         return out
 
 
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter or an ASCII digit."""
+    return word[-1:].isalnum() or (word[-1:] >= b"\x80" and word.decode()[-1].isalpha())
+
+
 def _words(text: str | None) -> list[bytes]:
     raw = (text or "").encode()
     return (raw if b"<|" in raw else raw.lower()).split()
