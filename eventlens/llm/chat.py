@@ -37,9 +37,11 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int = HI
     start) and ``loss_spans`` (start and length in ``text``, in code points).
 
     ``tokens`` counts a turn's tokens (default: its words); each turn counts
-    ``TURN_TOKENS`` more. Half of ``budget`` is for new turns, a quarter each
-    for the system turn and for history; a context turn beyond its quarter is
-    left out. Only a single turn longer than that goes over the budget, whole.
+    ``TURN_TOKENS`` more. The opening system turn always has its place. New
+    turns get half of ``budget``, or what the system turn leaves of it; history
+    gets the rest, up to a quarter, and turns beyond that are not repeated. A
+    window goes over the budget, whole, only if the system turn leaves no room
+    or does not fit together with a single new turn.
     Turns of one number stand by role, then text; null roles and texts are
     empty; rows with a null conv_id are one conversation; an empty table gives
     no rows; other columns are not read.
@@ -53,16 +55,21 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int = HI
     turns = turns.select("*", F.row_number().over(order).alias("_n"), F.sum("_tokens").over(upto).alias("_end"),
                          F.first(F.struct("role", "text", "_tokens")).over(upto).alias("_opening"))
     start = F.col("_end") - F.col("_tokens")
-    # Turns of up to a quarter that start in the same quarter need no more than half of the budget.
-    turns = turns.withColumn("_window", F.floor(start / quarter) * 2 + (F.col("_tokens") > quarter).cast("long"))
+    room = budget - F.when(F.col("_opening.role") == "system", F.col("_opening._tokens")).otherwise(0)
+    # Without any room each window is too long; then the usual share keeps their number, and so the repeats, small.
+    turns = turns.withColumn("_room", room).withColumn(
+        "_step", F.when(F.col("_room") > 1, F.least(F.floor(F.col("_room") / 2), F.lit(quarter))).otherwise(quarter))
+    # Turns of up to a step that start in the same step need no more than two steps.
+    turns = turns.withColumn("_window", F.floor(start / F.col("_step")) * 2 + (F.col("_tokens") > F.col("_step")).cast("long"))
     ahead = lambda column, by: F.lead(column, by).over(order) if by else F.col(column)
     opening = (F.col("_n") == 1) & (F.col("role") == "system")
     first = F.coalesce(F.lag("_window").over(order) != F.col("_window"), F.lit(False))
-    retained = first & (F.col("_opening.role") == "system") & (F.col("_opening._tokens") <= quarter)
+    retained = first & (F.col("_opening.role") == "system")
+    history = lambda d: F.least(F.lit(quarter), F.col("_room") - F.greatest(F.col("_step") * 2, ahead("_tokens", d)))
     place = lambda when, window, n, role, text, new: F.when(when, F.struct(
         window.alias("window"), n.alias("n"), role.alias("role"), text.alias("text"), F.lit(new).alias("new")))
     own = lambda when, window, new: place(when, window, F.col("_n"), F.col("role"), F.col("text"), new)
-    repeats = [own(~opening & (ahead("_window", d) != ahead("_window", d - 1)) & (ahead("_end", d - 1) - start <= quarter),
+    repeats = [own(~opening & (ahead("_window", d) != ahead("_window", d - 1)) & (ahead("_end", d - 1) - start <= history(d)),
                    ahead("_window", d), False) for d in range(1, history_turns + 1)]
     system = place(retained, F.col("_window"), F.lit(1), F.col("_opening.role"), F.col("_opening.text"), False)
     placed = turns.select("conv_id", F.array(own(F.lit(True), F.col("_window"), True), system, *repeats).alias("_all")) \

@@ -24,6 +24,22 @@ def test_chat_round_trip(spark):
     assert chat.chat_windows(turns.limit(0)).count() == 0
 
 
+def test_long_system_turn_opens_every_window(spark):
+    # Invented turns: system turns of a third, most and more than all of the budget.
+    sizes = {1: 330, 2: 900, 3: 1200}
+    turns = [(c, 0, "system", "rule " * n) for c, n in sizes.items()] \
+        + [(c, i, ("assistant", "user")[i % 2], f"turn{i} " + "word " * (i * 37 % 90)) for c in sizes for i in range(1, 41)] \
+        + [(1, 41, "user", "long " * 640)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=1000)
+    for w in windows.collect():
+        parts = w.text.split("<|start|>")[1:]
+        assert parts[0] == "system<|text|>" + "rule " * sizes[w.conv_id] + "<|end|>"
+        tokens = sum(len(p.split("<|text|>")[1].removesuffix("<|end|>").split()) + chat.TURN_TOKENS for p in parts)
+        assert tokens <= 1000 or w.conv_id == 3 or len(parts) == 2
+    got = {r.conv_id: [t.text for t in r.turns] for r in chat.read_windows(windows).collect()}
+    assert got == {c: [text for conv, _, _, text in turns if conv == c] for c in sizes}
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x" * 100_000, "WARC/1.1\r\n\r\n"] + [f"page {i}" for i in range(50)]
     urls = [None, "http://a.example.org/x y", "https://B.example.org:8080/?q=\r\n"] + ["http://example.org/same"] * 53
