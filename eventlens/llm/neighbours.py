@@ -83,8 +83,10 @@ class Search:
     def compare(self, start: int, end: int, q: np.ndarray) -> np.ndarray:
         near = self.unit_queries[q] @ self.unit[start:end].T
         bound = self.scores[q, -1]
-        if end - start > self.k + 1:
-            bound = np.maximum(bound, np.partition(near, -self.k - 1, axis=1)[:, -self.k - 1])
+        # So many rows hold k ids besides the query's own, however often ids repeat.
+        enough = self.k + 1 + end - start - len(np.unique(self.ids[start:end]))
+        if end - start > enough:
+            bound = np.maximum(bound, np.partition(near, -enough, axis=1)[:, -enough])
         i, j = np.nonzero(near >= bound[:, None] - ROUNDING)
         other = self.ids[start + j] != self.query_ids[q[i]]
         i, j = i[other], start + j[other]
@@ -97,7 +99,10 @@ class Search:
     def keep(self, q: np.ndarray, i: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
         rows = np.concatenate([np.repeat(np.arange(len(q)), self.k), i])
         score, ids = np.concatenate([self.scores[q].ravel(), score]), np.concatenate([self.found[q].ravel(), ids])
-        order = np.lexsort((ids, -score, rows))
+        order = np.lexsort((-score, ids, rows))
+        again = (np.diff(rows[order]) == 0) & (np.diff(ids[order]) == 0) & np.isfinite(score[order][1:])
+        order = order[np.concatenate([[True], ~again])]  # an id counts once, with its best score
+        order = order[np.lexsort((ids[order], -score[order], rows[order]))]
         rows = rows[order]
         rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
         best = order[rank < self.k]
@@ -144,7 +149,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     smaller id: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; a query is no neighbour of
-    the vector with its own id. Every block of queries meets every shard of
+    the vector with its own id. Rows that repeat an id count once, with the
+    best score among them. Every block of queries meets every shard of
     vectors of equal length in one task, so a task's memory is bounded.
     Vectors that are null, empty, zero or hold a null or non-finite component
     take no part. Other columns are not read.
@@ -161,7 +167,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     every_shard = F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))
     blocks = packed(queries, blocks, False).select("size", F.explode(every_shard).alias("part"), F.col("body").alias("block"))
     found = trees.join(blocks, ["size", "part"]).select("tree", "block") \
-        .mapInArrow(_search(k, factor), "query_id long, vec_id long, score double")
+        .mapInArrow(_search(k, factor), "query_id long, vec_id long, score double") \
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -83,3 +83,12 @@ def test_exact_and_relaxed_search(spark):
     assert sorted(search(1.0)) == want
     found = {(q, i) for q, _, i in search(1.5)}
     assert len(found & {(q, i) for q, _, i in want}) >= 0.9 * len(want)
+
+
+def test_repeated_rows_take_no_neighbours_place(spark):
+    random = np.random.default_rng(4)
+    vectors = {i: random.normal(size=4) for i in range(600)}
+    rows = [(i, v.tolist()) for i, v in vectors.items() for _ in range(12 if i % 50 == 0 else 1 + i % 3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id % 50 = 0"), shard_vectors=700).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == brute_force(vectors, range(0, 600, 50), 5)
