@@ -22,17 +22,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _without_dropped(docs, exact_dedup.exact_duplicates(docs))
+    """One row of each text."""
+    rows = _numbered(docs)
+    decisions = exact_dedup.exact_duplicates(rows.withColumn("_id", F.struct("doc_id", "_row")), "_id")
+    return _only(rows, decisions.where("kept").select("doc_id._row")).select(*docs.columns)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without_dropped(docs, near_dedup.near_duplicates(docs))
+    """One row of each group of near duplicates: the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("doc_id", "_row").join(groups, "_row") \
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("_first"))
+    return _only(rows, first.select("_first._row")).select(*docs.columns)
 
 
-def _without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a fixed number for each row: its id, unless some are null or repeated."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    return rows.join(stored(kept, "kept"), "_row", "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventlens.llm import exact_dedup, licenses, mixing, near_dedup, packing, quality, sharding
 
 SCHEMA = "doc_id long, text string, source string, hash string, size string"
@@ -126,6 +127,17 @@ def test_near_duplicates_find_every_link(docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_distinct, corpus_pipeline.keep_dissimilar])
+def test_one_row_of_each_text_stays_whatever_the_ids(spark, stage):
+    a, b, c, d = (text(50 + i, 60) for i in range(4))
+    # Repeated rows, an id on two texts of which one is a copy, and null ids.
+    rows = [(7, a), (7, a), (3, b), (5, b), (5, c), (None, d), (None, d), (9, None)]
+    got = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert Counter(map(tuple, got)) == Counter([(7, a), (3, b), (5, c), (None, d), (9, None)])
+    got = stage(spark, spark.createDataFrame([(4, a), (2, a), (3, b)], "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, got)) == Counter([(2, a), (3, b)])
+
+
 def test_license_phrases_and_changed_notices(docs, spark):
     got = {r.doc_id: r for r in licenses.license_scan(docs).collect()}
     r = got[10]
