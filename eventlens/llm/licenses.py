@@ -95,8 +95,9 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
         joined("label").alias("labels"), F.max("share").alias("score"))
     counts = docs.select("doc_id", F.xxhash64("_text").alias("_hash"),
                          word_count(F.col("_text"), WORD_ANY_CASE).alias("n_words"))
-    return counts.join(per_doc, key, "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
+    same_row = counts["doc_id"].eqNullSafe(per_doc["doc_id"]) & (counts["_hash"] == per_doc["_hash"])
+    return counts.join(per_doc, same_row, "left").select(
+        counts["doc_id"], "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

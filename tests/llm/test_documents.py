@@ -138,6 +138,12 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark, stage):
     assert Counter(map(tuple, got)) == Counter([(2, a), (3, b)])
 
 
+def test_license_in_a_row_without_id(spark):
+    rows = [(None, "under the MIT license"), (None, "nothing"), (1, "under the MIT license")]
+    got = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_base, r.labels) for r in got) == Counter([(None, 1, "mit"), (None, 0, ""), (1, 1, "mit")])
+
+
 def test_license_phrases_and_changed_notices(docs, spark):
     got = {r.doc_id: r for r in licenses.license_scan(docs).collect()}
     r = got[10]
