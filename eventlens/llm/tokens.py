@@ -3,98 +3,119 @@
 from __future__ import annotations
 
 import os
-import string
-import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHED_WORDS = 1_000_000
-BATCH_WORDS = 5_000
-LONGEST_CACHED = 64
-PUNCTUATION = string.punctuation.encode()
+BATCH_WORDS = 200
+BATCH_TEXTS = 500
+MARK = "\x01"
+# Lower-case letters that the normalizer leaves alone, then ASCII punctuation.
+SIMPLE = r"^([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)$"
 
 
 class WordTokenizer:
-    """Ids of a text from a word-level vocabulary file of ``tokenizers``.
+    """Ids of a text from a word-level vocabulary file of ``tokenizers`` whose
+    normalizer composes characters and lowers their case.
 
     No token of such a vocabulary spans white space, so the ids of a text are
     those of its white-space separated words in order. Words repeat, so their
-    ids are kept (as little-endian 32-bit integers). Unseen words of plain
-    letters go straight to the model, without punctuation at their end, which
-    is a word of its own there; the others are tokenized together, with a digit
-    between them as a mark to cut at. The cache starts anew at
-    ``CACHED_WORDS`` words, which bounds a worker's memory and changes no
-    result.
+    ids are kept. Most unseen words are letters with or without punctuation at
+    their end. These two parts are words of their own to the model, and each
+    ends in the only token that marks a word's end, so they are tokenized
+    together and cut there. The others pass the whole tokenizer, with a control
+    character between them to cut at. The cache starts anew at ``CACHED_WORDS``
+    words, which bounds a worker's memory and changes no result.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._model = Tokenizer.from_file(path)
-        self._mark = self._encode("0")
-        if len(self._mark) != 1:
-            raise ValueError(f"{path} has no single token for a digit")
-        self._ids: dict[bytes, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: set[bytes]) -> set[bytes]:
-        """Store the ids of ``words``; returns all entries made."""
-        ends = {w: len(core) for w in words if len(core := w.rstrip(PUNCTUATION)) < len(w) and _ends_in_letter(core)
-                and b"<|" not in w}
-        parts = {part for w, n in ends.items() for part in (w[:n], w[n:])}
-        made = (parts | (words - ends.keys())) - self._ids.keys()
-        self._tokenize(made)
-        for w, n in ends.items():
-            self._ids[w] = self._ids[w[:n]] + self._ids[w[n:]]
-        return made | ends.keys()
-
-    def _tokenize(self, words: set[bytes]) -> None:
-        # A run of lower-case ASCII letters is one word to the model as it stands.
-        letters = {w for w in words if w.isalpha() and w.islower()}
-        pieces = self._model.model.tokenize
-        for w in letters:
-            ids = [piece.id for piece in pieces(w.decode())]
-            self._ids[w] = struct.pack(f"<{len(ids)}I", *ids)
-        words = words - letters
-        plain = [w for w in words if b"0" not in w]
-        for i in range(0, len(plain), BATCH_WORDS):
-            part = plain[i:i + BATCH_WORDS]
-            ids = self._encode(" 0 ".join(w.decode() for w in part) + " 0")
-            cuts = np.flatnonzero(ids == self._mark[0])
-            raw, start = ids.tobytes(), 0
-            for word, cut in zip(part, cuts.tolist(), strict=True):
-                self._ids[word] = raw[4 * start:4 * cut]
-                start = cut + 1
-        for w in words:
-            if b"0" in w:
-                self._ids[w] = self._encode(w.decode()).tobytes()
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self._whole = Tokenizer.from_file(path)
+        mark = _encode(self._whole, MARK)
+        if len(mark) != 1:
+            raise ValueError(f"{path} has no single token for a control character")
+        self._is_mark = np.arange(self._whole.get_vocab_size()) == mark[0]
+        self._parts = Tokenizer.from_file(path)
+        self._parts.normalizer = normalizers.Sequence([])
+        self._parts.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(),
+                                                             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self._parts.model.end_of_word_suffix
+        self._is_end = np.zeros(self._whole.get_vocab_size(), bool)
+        self._is_end[[i for token, i in self._whole.get_vocab().items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        column = pa.array(words, pa.string())
+        simple = pc.and_(pc.match_substring_regex(column, SIMPLE), pc.invert(pc.match_substring(column, "<|")))
+        known = column.filter(simple)
+        parts = pc.replace_substring_regex(known, SIMPLE, r"\1 \2")
+        self._store(known, parts, self._parts, " ", self._is_end, 1)
+        other = column.filter(pc.invert(simple))
+        alone = pc.match_substring_regex(other, f"{MARK}|<\\|")
+        rest = other.filter(pc.invert(alone))
+        self._store(rest, rest, self._whole, f" {MARK} ", self._is_mark, 0)
+        self._known.update((w, _encode(self._whole, w).tobytes()) for w in other.filter(alone).to_pylist())
+
+    def _store(self, words: pa.Array, texts: pa.Array, model, between: str, cuts: np.ndarray, kept: int) -> None:
+        """Tokenize many texts as one and cut the ids behind or before those in ``cuts``."""
+        ends_each = 1 + kept * pc.invert(pc.ends_with(texts, " ")).to_numpy(zero_copy_only=False)
+        for i in range(0, len(words), BATCH_WORDS):
+            ids = _encode(model, _joined(texts[i:i + BATCH_WORDS], between) + between)
+            ends = np.flatnonzero(cuts[ids])
+            last = np.cumsum(ends_each[i:i + BATCH_WORDS])
+            if len(ends) != last[-1]:
+                raise ValueError("the vocabulary splits words in an unexpected way")
+            ends, raw = ends[last - 1], ids.tobytes()
+            starts = [0, *(4 * (ends[:-1] + 1)).tolist()]
+            self._known.update(zip(_joined(words[i:i + BATCH_WORDS], " ").split(" "),
+                                   [raw[a:b] for a, b in zip(starts, (4 * (ends + kept)).tolist(), strict=True)], strict=True))
+
+    def encode_flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin (one more at the end)."""
+        # The vocabulary is lower case; only its special strings are not.
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        # Texts that begin or end in white space, and empty ones, give empty words.
+        distinct = _joined(words.dictionary, " ").split(" ") if len(words) else []
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        self._known[""] = b""
+        if unseen := [w for w in distinct if w not in self._known]:
+            self._learn(unseen)
+        ids = list(map(self._known.__getitem__, distinct))
+        pool = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = words.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], lengths)
+        return pool[at], ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        # The vocabulary is lower case; only its special strings are not.
-        split = [_words(t) for t in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
-        known = self._ids
-        made = self._learn(set().union(*split).difference(known))
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        for w in made:
-            if len(w) > LONGEST_CACHED:
-                del known[w]
+        out = []
+        for i in range(0, len(texts), BATCH_TEXTS):
+            ids, ends = self.encode_flat(pa.array(texts[i:i + BATCH_TEXTS], pa.large_string()))
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            out += [raw[a:b] for a, b in zip(ends, ends[1:])]
         return out
 
 
-def _ends_in_letter(word: bytes) -> bool:
-    """Whether the last character is a letter or an ASCII digit."""
-    return word[-1:].isalnum() or (word[-1:] >= b"\x80" and word.decode()[-1].isalpha())
+def _encode(model, text: str) -> np.ndarray:
+    return np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
-def _words(text: str | None) -> list[bytes]:
-    raw = (text or "").encode()
-    return (raw if b"<|" in raw else raw.lower()).split()
+def _joined(words: pa.Array, between: str) -> str:
+    """The words as one string; much faster than an object for each."""
+    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.large_string()))
+    return pc.binary_join(words, pa.scalar(between, pa.large_string()))[0].as_py()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
