@@ -33,7 +33,12 @@ def reconcile_payments(events: DataFrame, receipts: DataFrame, receipt_before: i
         .groupBy("tx_id").agg(F.min(F.struct(F.col("ts").alias("pay_ts"), "order_id")).alias("p"))
     recs = receipts.distinct().groupBy("tx_id").agg(
         F.min(F.struct(F.col("ts").alias("receipt_ts"), "channel")).alias("r"))
-    both = pays.join(recs, "tx_id", "full_outer")
+    return compare_sides(pays.join(recs, "tx_id", "full_outer"), receipt_before, receipt_after)
+
+
+def compare_sides(both: DataFrame, receipt_before: int, receipt_after: int) -> DataFrame:
+    """The matched row, or the unmatched ones, of each transaction's first pay
+    ``p`` (pay_ts, order_id) and first receipt ``r`` (receipt_ts, channel)."""
     diff = F.col("r.receipt_ts") - F.col("p.pay_ts")
     ok = F.col("p").isNotNull() & F.col("r").isNotNull() & (diff >= -receipt_before) & (diff <= receipt_after)
     no_long, no_str = F.lit(None).cast("long"), F.lit(None).cast("string")

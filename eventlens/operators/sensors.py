@@ -106,10 +106,11 @@ def running_best_reading(events: DataFrame, lowest: bool = False) -> DataFrame:
 
 def running_payee_totals(tx: DataFrame) -> DataFrame:
     """Running count and exact amount of each payee's payments, one row per
-    payment, ordered by event time, id and table order."""
+    payment, ordered by event time, id and table order. Payments without a
+    payee count as those of one payee."""
     bucket = F.floor(F.col("event_time_ms") / F.lit(86_400_000)).cast("long")
     out = keyed_running_sums(
-        tx.where(F.col("payee_id").isNotNull()), ["payee_id"],
+        tx.withColumns({"_named": F.col("payee_id").isNotNull(), "_payee": F.coalesce("payee_id", F.lit(0))}), ["_named", "_payee"],
         [F.col("event_time_ms"), F.col("transaction_id"), F.col("seq")],
         {"running_count": F.lit(1).cast("long"),
          "running_amount": F.coalesce(F.col("payment_amount"), F.lit(0).cast("decimal(18,2)"))},

@@ -77,3 +77,13 @@ def test_trailing_aggregates_match_brute_force(spark):
             want = {"SUM": sum(xs) if xs else None, "COUNT": len(xs), "AVG": sum(xs) / len(xs) if xs else None,
                     "MIN": min(xs) if xs else None, "MAX": max(xs) if xs else None}[agg]
             assert (got[q] is None and want is None) or abs(got[q] - want) < 1e-9, (agg, q, got[q], want)
+
+
+def test_payments_without_a_payee_are_totalled(spark):
+    from decimal import Decimal
+
+    from eventlens.operators.sensors import running_payee_totals
+    rows = [(1, None, 5, Decimal(2), 0), (2, 0, 6, Decimal(3), 1), (3, None, 90_000_000, None, 2), (4, None, 90_000_000, Decimal(4), 3)]
+    tx = spark.createDataFrame(rows, "transaction_id long, payee_id long, event_time_ms long, payment_amount decimal(18,2), seq long")
+    got = sorted((r.transaction_id, r.payee_id, r.running_count, r.running_amount) for r in running_payee_totals(tx).collect())
+    assert got == [(1, None, 1, 2), (2, 0, 1, 3), (3, None, 2, 2), (4, None, 3, 6)]
