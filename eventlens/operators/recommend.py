@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.top_products import top_products
 from eventlens.operators.windows import global_row_number
 
 # Names of the word and product columns in the pairwise outputs.
@@ -150,31 +151,12 @@ def factor_table(model) -> DataFrame:
     return users.unionByName(items)
 
 
-def user_recommendations(model, k: int = 10, blocks: int = 16) -> DataFrame:
+def user_recommendations(model, k: int = 10) -> DataFrame:
     """Top ``k`` products per user by predicted score (the factor dot
-    product), scores above 0 only; rated products are not removed.
-
-    Every (user, product) score is needed for an exact top-k. Products are
-    dealt into ``blocks`` hash blocks and every user vector is sent to each
-    block, so each task scores all users against one block (an equi-join on
-    the block, no Cartesian operator); each task keeps its own top ``k`` per
-    user before the final ranking."""
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"),
-                                     F.col("features").alias("uf"))
-    items = model.itemFactors.select(F.col("id").cast("long").alias("product_id"),
-                                     F.col("features").alias("pf"),
-                                     F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_blk"))
-    spread = users.select("user_id", "uf", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk"))
-    dot = F.aggregate(F.zip_with("uf", "pf", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    scored = spread.join(items, "_blk").select("user_id", "product_id", "_blk", dot.alias("score")) \
-        .where(F.col("score") > 0)
-    order = [F.col("score").desc(), F.col("product_id").asc()]
-    local = scored.withColumn("_r", F.row_number().over(Window.partitionBy("user_id", "_blk").orderBy(*order))) \
-        .where(F.col("_r") <= k)
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order))) \
-        .where(F.col("rank") <= k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "score")
+    product), scores above 0 only; rated products are not removed."""
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), F.col("features").alias("factors"))
+    products = model.itemFactors.select(F.col("id").cast("long").alias("product_id"), F.col("features").alias("factors"))
+    return top_products(users, products, k).drop("scored")
 
 
 def factor_similarity(factors: DataFrame, min_sim: float = 0.4, blocks: int = 16) -> DataFrame:
