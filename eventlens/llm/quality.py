@@ -124,16 +124,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     It learns from at most ``rows`` labelled rows, chosen by a hash of their
     id; so many fit one task, and the model has one size for any corpus. Rows
-    with a null label are left out. Both labels must occur.
+    with a null label are left out. A model without any labelled text, as from
+    an empty table, gives every text the score 0.5.
     """
     chosen = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
     model = sample.mapInArrow(_features, "doc_id long, label int, grams binary") \
         .groupBy().applyInArrow(_train, "model binary").first()
-    if model is None:
-        raise ValueError("no labelled text to learn quality from")
-    return bytes(model[0])
+    return bytes(model[0]) if model else np.zeros(2 * (1 << FEATURE_BITS) + 3).tobytes()
 
 
 def quality_scores(docs: DataFrame, model: bytes, columns: list[str] | None = None, text: str = "text") -> DataFrame:

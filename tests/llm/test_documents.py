@@ -161,3 +161,11 @@ def test_quality_on_unseen_rows(spark):
     got = quality.quality_scores(docs, model, ["doc_id", "quality"]).where("doc_id >= 300").collect()
     assert sum((r.score >= 0.7) == bool(r.quality) for r in got) >= 97
     assert all(0 <= r.score <= 1 for r in got)
+
+
+def test_quality_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(9, 1), (1, None)], "doc_id long, quality int")
+    for some in (docs, docs.limit(0)):
+        model = quality.train_quality(some, labels)
+        assert [r.score for r in quality.quality_scores(some, model).collect()] == [0.5] * some.count()
