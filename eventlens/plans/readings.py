@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlens.operators import relational
 from eventlens.operators import sensors as ops
 from eventlens.sources.tables import read_table
 
@@ -37,6 +39,13 @@ def running_best_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.running_best_reading(_events(spark, data_dir))
 
 
+def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each key after every reading: its first reading, its latest time and its highest value."""
+    rows = ops.readings(_events(spark, data_dir)).where(~F.isnan("value"))
+    state = relational.running_reduce(rows, "user_id", "seq", first=["event_id", "value"], latest=["ts"], highest=["value"])
+    return state.select("event_id", "user_id", "first_event_id", "first_value", "latest_ts", F.col("highest_value").alias("highest"))
+
+
 def running_payee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and amount per payee."""
     return ops.running_payee_totals(read_table(spark, data_dir, "transactions", ordered=True))
@@ -83,3 +92,12 @@ SELECT transaction_id, payee_id, event_time_ms,
   FROM transactions WHERE payee_id IS NOT NULL
 WINDOW w AS (PARTITION BY payee_id ORDER BY event_time_ms, transaction_id, seq ROWS UNBOUNDED PRECEDING)
 """
+
+
+RUNNING_REDUCE_SQL = """
+SELECT event_id, user_id, first_value(event_id) OVER w AS first_event_id, first_value(value) OVER w AS first_value,
+       ts AS latest_ts, max(value) OVER w AS highest
+  FROM events
+ WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
