@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEME = "^([A-Za-z0-9+.-]+:)/+"
+NO_HOST = "^([A-Za-z0-9+.-]+):/(//)?(?!/)"
 SEQ = "seq"  # name of the table-order column added by ``read_table(ordered=True)``
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -143,19 +144,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _order_column(spark: SparkSession, df: DataFrame) -> Column:
-    """Position of each row in table order: file by file, then row by row."""
+def _spellings(path: str) -> set[str]:
+    """``path`` with one and with three slashes after its scheme, where it names no host."""
+    return {path, re.sub(NO_HOST, r"\1:/", path), re.sub(NO_HOST, r"\1:///", path)}
+
+
+def _in_table_order(spark: SparkSession, df: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` and each row's position in table order: file by file, then row by row.
+
+    Several files are numbered in a small table that is joined by path, so the
+    plan stays the same however many there are. Each gets a range of 2^40 positions.
+    """
     files = sorted(df.inputFiles())
     row = F.col("_metadata.row_index")
     if len(files) <= 1:
-        return row
-    # File list is metadata held by the Spark driver anyway; its size is the
-    # number of files, not rows. Each file gets a range of 2^40 positions.
-    # One path may be written with one or three slashes after its scheme.
-    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(re.sub(SCHEME, r"\1", f)), F.lit(i))])
-    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "$1")
-    unknown = F.raise_error(F.concat(F.lit("no place in table order for a row of "), path)).cast("int")
-    return F.coalesce(F.try_element_at(index, path), unknown).cast("long") * F.lit(1 << 40) + row
+        return df.select(*keep, row.alias(SEQ))
+    numbered = [(path, i) for i, file in enumerate(files) for path in _spellings(file)]
+    paths, numbers = zip(*numbered, strict=True)
+    order = spark.createDataFrame(pa.table({"_file": pa.array(paths), "_number": pa.array(numbers, pa.int64())}))
+    unknown = F.raise_error(F.concat(F.lit("no place in table order for a row of "), "_file")).cast("long")
+    return df.select(*keep, F.col("_metadata.file_path").alias("_file"), row.alias("_row")).join(order, "_file", "left") \
+        .select(*keep, (F.coalesce("_number", unknown) * F.lit(1 << 40) + F.col("_row")).alias(SEQ))
 
 
 # Tables whose rows are long texts: per-row work is large for few bytes, so
@@ -191,7 +200,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
         keep = list(columns)
     else:
         keep = [c for c in df.columns]
-    out = df.select(*keep, _order_column(spark, df).alias(SEQ)) if ordered else df.select(*keep)
+    out = _in_table_order(spark, df, keep) if ordered else df.select(*keep)
     if balance or (balance is None and name in TEXT_TABLES):
         out = balanced(out)
     return out

@@ -1,6 +1,7 @@
 """Tables in several files, and clauses that small tables rarely show."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from eventlens.operators.recommend import online_recommendations
 from eventlens.operators.text import inverted_index
 from eventlens.operators.windows import global_row_number
 from eventlens.plans import behavior
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import _spellings, read_table
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,23 @@ def test_same_result_from_three_files(spark, sf0001, in_three_files, job):
     assert one.exceptAll(three).isEmpty()
 
 
+def test_plan_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    def plan(files):
+        folder = tmp_path / str(files)
+        spark.range(900).repartitionByRange(files, "id").sortWithinPartitions("id").selectExpr("id AS user_id", "id AS ts") \
+            .write.parquet(str(folder / "user_behavior.parquet"))
+        rows = read_table(spark, str(folder), "user_behavior", ordered=True, columns=["user_id"])
+        assert [r.user_id for r in rows.orderBy("seq").collect()] == list(range(900))
+        return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan(3) == plan(90)
+
+
+@pytest.mark.parametrize("path, other", [("file:/a/b", "file:///a/b"), ("file:///a/b", "file:/a/b"), ("hdfs://host/a", "hdfs://host/a")])
+def test_paths_are_found_in_both_spellings(path, other):
+    assert _spellings(path) == {path, other}
+
+
 def test_ranks_count_every_row_once(spark):
     rows = spark.range(1_000_000).select(F.xxhash64("id").alias("score"), "id", F.lit("x").alias("name"))
     ranks = global_row_number(rows, [F.col("score"), F.col("id")]).select("rank", "name")
