@@ -5,6 +5,11 @@ inverted list holds the documents that keep one value. Pairs that meet in a
 list are estimated on the sketch of their union and then compared on their full
 shingle sets.
 
+Pairs of a list are compared on signatures first: one bit for each of 512
+classes of hashes, set if the document has an odd number of them. Two
+signatures differ in no more bits than the sets do in shingles, so most pairs
+that only share a passage never leave the join.
+
 Three things keep the lists short without losing a pair. Identical sets are one
 entry. A sketch enters only the lists of its rarest values: similar documents
 share so many values that they meet in one of those. And the place of a value
@@ -32,9 +37,28 @@ SKETCH = 256
 # Of two similar documents' union sketch, at least this share is common: 0.75 less 4.5 standard deviations.
 SKETCH_SHARED = 0.63
 FREQUENCY_BUCKETS = 1 << 21
+SIGNATURE_WORDS = 8  # of 64 bits
+SIGNATURE_BITS = SIGNATURE_WORDS * 64
 ROWS_PER_BATCH = 2048
 
 
+def _signatures(sets: list[np.ndarray]) -> pa.Array:
+    """For each sorted set, which classes of hashes it has an odd number of.
+
+    Of a set with more values than bits, only the hashes below 2^(64 - level)
+    count; the level is the smallest that is expected to leave no more than that.
+    """
+    bits = np.zeros((len(sets), SIGNATURE_BITS), np.uint8)
+    levels = [max(0, (len(s) - 1) // SIGNATURE_BITS).bit_length() for s in sets]
+    for row, values, level in zip(bits, sets, levels, strict=True):
+        if level:
+            values = values[:np.searchsorted(values, np.uint64(1 << (64 - level)))]
+        row[:] = np.bincount((values % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+    words = np.packbits(bits, axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(levels, pa.int32()), *(pa.array(w.copy()) for w in words.T)],
+                                      ["level", *(f"w{i}" for i in range(SIGNATURE_WORDS))])
+
+
 def _sets(keep: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each document's smallest ``keep`` shingle hashes (None: all of them)."""
 
@@ -47,12 +71,14 @@ def _sets(keep: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 yield pa.record_batch(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                     pa.array([s[:keep].tobytes() for s in sets], pa.binary())], ["doc_id", "n", "same", "hashes"])
+                     pa.array([s[:keep].tobytes() for s in sets], pa.binary()), _signatures(sets)],
+                    ["doc_id", "n", "same", "hashes", "signature"])
 
     return run
 
 
-_SETS = "doc_id long, n long, same binary, hashes binary"
+_SETS = "doc_id long, n long, same binary, hashes binary, signature struct<level: int, " \
+    + ", ".join(f"w{i}: long" for i in range(SIGNATURE_WORDS)) + ">"
 
 
 def _bucket(values: np.ndarray) -> np.ndarray:
@@ -101,6 +127,19 @@ def _may_be_similar(n: Column, place: Column, other_n: Column, other_place: Colu
     return sizes & F.when(F.greatest(n, other_n) <= SKETCH, left).otherwise(left_in_sketch)
 
 
+def _signatures_agree(n: Column, signature: Column, other_n: Column, other_signature: Column) -> Column:
+    """Whether two signatures differ in no more bits than similar sets of these sizes allow."""
+    words = [F.bit_count(signature[f"w{i}"].bitwiseXOR(other_signature[f"w{i}"])) for i in range(SIGNATURE_WORDS)]
+    bits = sum(words[1:], words[0])
+    level = signature["level"]
+    # The values that only one of the two sets has, as far as they count.
+    apart = (n + other_n) * ((100 - SIMILARITY) / (100 + SIMILARITY)) / F.pow(F.lit(2.0), level)
+    # Where only a part of the values counts: the expected number of bits and 4.5 standard deviations.
+    expected = SIGNATURE_BITS / 2 * (1 - F.exp(apart * (-2 / SIGNATURE_BITS)))
+    allowed = F.when(level == 0, apart + 1e-6).otherwise(expected + 4.5 * F.sqrt(apart))
+    return (level != other_signature["level"]) | (bits <= allowed)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs with their full sets, those that are similar."""
     for batch in batches:
@@ -163,17 +202,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with_hub = met.where((F.col("doc_id") != F.col("hub.doc_id"))
                          & _may_be_similar(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"))) \
         .select(*pair(F.col("doc_id"), F.col("hub.doc_id"), F.col("n"), F.col("hub.n")))
-    links = _links(with_hub, sketches, texts)
+    signed = sketches.select("doc_id", "n", "signature")
+    end = lambda name: signed.select(F.col("doc_id").alias(name), F.struct("n", "signature").alias(f"{name}_end"))
+    agreeing = with_hub.distinct().join(end("a"), "a").join(end("b"), "b") \
+        .where(_signatures_agree(F.col("a_end.n"), F.col("a_end.signature"), F.col("b_end.n"), F.col("b_end.signature")))
+    links = _links(agreeing.select("a", "b", "large"), sketches, texts)
     of = components(links)
     placed = met.join(of, met["doc_id"] == of["id"], "left") \
         .select("value", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("value").agg(F.min("component").alias("_low"), F.max("component").alias("_high")) \
         .where("_low <> _high").select("value")
-    open_lists = stored(placed.join(mixed, "value"), "open-lists")
+    open_lists = stored(placed.join(mixed, "value"), "open-lists").join(signed.select("doc_id", "signature"), "doc_id") \
+        .repartition("value")  # one shuffle for both sides
     x, y = open_lists.alias("x"), open_lists.alias("y")
     rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & _may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))) \
+                  & _may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
+                  & _signatures_agree(F.col("x.n"), F.col("x.signature"), F.col("y.n"), F.col("y.signature"))) \
         .select(*pair(F.col("x.doc_id"), F.col("y.doc_id"), F.col("x.n"), F.col("y.n")))
     of = components(links.unionByName(_links(rest, sketches, texts)))
 
