@@ -67,8 +67,10 @@ def _mirror(pairs: DataFrame) -> DataFrame:
         .unionByName(pairs.select(F.col("b").alias("product_id"), F.col("a").alias("other_id"), "score"))
 
 
-def _rank_per_product(pairs: DataFrame, k: int | None) -> DataFrame:
-    w = Window.partitionBy("product_id").orderBy(F.col("score").desc(), F.col("other_id").asc())
+def _rank_per_product(pairs: DataFrame, k: int | None, digits: int | None = None) -> DataFrame:
+    """Rank by score, then id; scores that agree to ``digits`` places, if given, are ties."""
+    score = F.col("score") if digits is None else F.round("score", digits)
+    w = Window.partitionBy("product_id").orderBy(score.desc(), F.col("other_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k) if k else ranked
 
@@ -127,9 +129,12 @@ def cosine_pairs_by_term(weights: DataFrame, item: str, term: str, weight: str,
 
 
 def content_similarity(products: DataFrame, min_sim: float = 0.4) -> DataFrame:
-    """All other products with tag TF-IDF cosine above ``min_sim``, ranked."""
+    """All other products with tag TF-IDF cosine above ``min_sim``, ranked.
+
+    The order in which a sum's terms arrive can change its last digits, so
+    scores are ranked by their first ten decimal places."""
     pairs = cosine_pairs_by_term(tag_tfidf(products), "product_id", "word", "weight", min_sim)
-    ranked = _rank_per_product(pairs, None)
+    ranked = _rank_per_product(pairs, None, digits=10)
     return ranked.select("product_id", "other_id", "score", F.col("rank").cast("int"))
 
 

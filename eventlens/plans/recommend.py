@@ -172,7 +172,7 @@ dots AS (SELECT a.product_id AS p, b.product_id AS q, sum(a.weight * b.weight) A
 s AS (SELECT p, q, dot / (na.nm * nb.nm) AS score FROM dots
         JOIN norms na ON na.product_id = p JOIN norms nb ON nb.product_id = q WHERE na.nm > 0 AND nb.nm > 0)
 SELECT p AS product_id, q AS other_id, score,
-       CAST(row_number() OVER (PARTITION BY p ORDER BY score DESC, q) AS INTEGER) AS rank
+       CAST(row_number() OVER (PARTITION BY p ORDER BY round(score, 10) DESC, q) AS INTEGER) AS rank
   FROM s WHERE score > 0.4
 """
 
@@ -197,7 +197,7 @@ dots AS (SELECT a.product_id AS p, b.product_id AS q, sum(a.weight * b.weight) A
            FROM tfidf a JOIN tfidf b ON a.word = b.word AND a.product_id <> b.product_id GROUP BY 1, 2),
 s AS (SELECT p, q, dot / (na.nm * nb.nm) AS score FROM dots
         JOIN norms na ON na.product_id = p JOIN norms nb ON nb.product_id = q WHERE na.nm > 0 AND nb.nm > 0),
-r AS (SELECT p, q, score, CAST(row_number() OVER (PARTITION BY p ORDER BY score DESC, q) AS INTEGER) AS rank
+r AS (SELECT p, q, score, CAST(row_number() OVER (PARTITION BY p ORDER BY round(score, 10) DESC, q) AS INTEGER) AS rank
         FROM s WHERE score > 0.4 QUALIFY rank <= 10)
 SELECT r.p AS product_id, r.rank, r.q AS other_id, r.score, x.name, x.image_url, x.categories
   FROM r LEFT JOIN products x ON x.product_id = r.q

@@ -45,9 +45,11 @@ def delimited_lines(df: DataFrame, sep: str = "_") -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "_", codec: str = "none", mode: str = "overwrite") -> None:
-    """Write rows as delimited text lines, optionally compressed."""
+    """Write rows as delimited text lines, optionally compressed with one of ``CODECS``."""
+    if codec not in CODECS:
+        raise ValueError(f"unknown codec {codec!r}; choose one of {', '.join(CODECS)}")
     writer = delimited_lines(df, sep).write.mode(mode)
-    if CODECS.get(codec):
+    if CODECS[codec]:
         writer = writer.option("compression", CODECS[codec])
     writer.text(path)
 

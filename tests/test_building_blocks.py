@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions import udfs
@@ -127,3 +128,41 @@ def test_extra_sources(spark):
     assert files.sql_query(spark, "SELECT v FROM t1", t1=df).first()[0] == "a"
     lines = spark.createDataFrame([("x product_rating_prefix:4|17|4.5|100",), ("noise",)], "line string")
     assert [tuple(r) for r in recommend.extract_ratings(lines).collect()] == [(4, 17, 4.5, 100)]
+
+
+def test_equal_similarities_rank_by_id(spark):
+    words = [f"w{i}" for i in range(9)]
+    same = [(i, "|".join(words[i % 9:] + words[:i % 9])) for i in range(1, 25)]
+    rarer = [(100 + i, "|".join([*words[:i], f"own{i}"])) for i in range(1, 9)]  # words of differing weight
+    products = spark.createDataFrame(same + rarer, "product_id long, tags string").repartition(7)
+    ranked = recommend.content_similarity(products, min_sim=0.999).orderBy("product_id", "rank").collect()
+    for product, _ in same:
+        assert [r.other_id for r in ranked if r.product_id == product] == [i for i, _ in same if i != product]
+
+
+def test_json_lines_with_a_declared_schema(spark, tmp_path):
+    (tmp_path / "rows.json").write_text('{"id": 1, "tags": ["a", "b"], "extra": true}\n{"id": "x", "tags": null}\n{"tags": []}\n')
+    rows = files.read_json(spark, str(tmp_path), "id long, tags array<string>").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, ["a", "b"]), (None, None), (None, [])]
+    assert files.read_json(spark, str(tmp_path)).columns == ["extra", "id", "tags"]
+
+
+def test_every_partition_reaches_the_writer(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def write(rows):
+        ids = [r.id for r in rows]
+        if ids:
+            with open(os.path.join(folder, f"{ids[0]}.txt"), "x") as out:
+                out.write(" ".join(map(str, ids)))
+
+    files.foreach_partition_sink(spark.range(0, 100, 1, 4), write)
+    written = [list(map(int, p.read_text().split())) for p in tmp_path.iterdir()]
+    assert len(written) == 4
+    assert sorted(i for ids in written for i in ids) == list(range(100))
+
+
+def test_unknown_codec_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="unknown codec"):
+        files.write_delimited(spark.range(3), str(tmp_path / "out"), codec="zip")
+    assert not (tmp_path / "out").exists()
