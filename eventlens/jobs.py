@@ -20,7 +20,7 @@ import json
 import os
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlens.plans import ads, behavior, fraud, orders, readings, recommend, storage, visits, weblog
@@ -108,9 +108,10 @@ def run(args) -> dict:
         return summary
     if job == "clean_access_log":
         lines = read_table(spark, args.input, "access_lines")
-        kept = fn(spark, args.input)
+        written = Observation("written")
+        kept = fn(spark, args.input).observe(written, F.count(F.lit(1)).alias("rows"))
         files.write_delimited(kept, out, sep=" ", mode=mode)
-        total, n_kept = lines.count(), spark.read.text(out).count()
+        total, n_kept = lines.count(), written.get["rows"]
         summary.update(kept=n_kept, dropped=total - n_kept)
         return summary
     if job == "word_count":
@@ -137,6 +138,11 @@ def run(args) -> dict:
         write(visits.top_categories(spark, args.input, params.get("n", 10)), os.path.join(out, "categories"), fmt, mode)
         write(fn(spark, args.input, **params), os.path.join(out, "sessions"), fmt, mode)
         return summary
+    if job == "load_catalog":
+        from eventlens.operators.recommend import stored_ratings
+        write(fn(spark, args.input), os.path.join(out, "products"), fmt, mode)
+        write(stored_ratings(read_table(spark, args.input, "ratings")), os.path.join(out, "ratings"), fmt, mode)
+        return summary
     if job == "als_train":
         from eventlens.operators.recommend import als_model
         model = als_model(read_table(spark, args.input, "ratings"),

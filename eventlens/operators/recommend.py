@@ -33,6 +33,13 @@ def load_catalog(products: DataFrame) -> DataFrame:
         F.when(tags.isNull(), F.array().cast("array<string>")).otherwise(tag_items).alias("tag_list"))
 
 
+def stored_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings as they are stored: every row, with its time as a timestamp, laid
+    out by user and product so that a lookup by either reads few files."""
+    return ratings.withColumn("ts", F.timestamp_seconds("ts")) \
+        .repartitionByRange("user_id", "product_id").sortWithinPartitions("user_id", "product_id")
+
+
 def popular_products(ratings: DataFrame, n: int | None = None) -> DataFrame:
     """Rating count per product with rank (count desc, id asc)."""
     counts = ratings.groupBy("product_id").agg(F.count(F.lit(1)).alias("ratings"))
