@@ -147,7 +147,7 @@ def run(args) -> dict:
         from eventlens.operators.recommend import als_model
         model = als_model(read_table(spark, args.input, "ratings"),
                           **{k: v for k, v in params.items() if k in ("rank", "iterations", "reg", "seed")})
-        model.write().overwrite().save(os.path.join(out, "model"))
+        model.save(os.path.join(out, "model"))
         write(fn(spark, args.input, **params), os.path.join(out, "factors"), fmt, mode)
         return summary
 
