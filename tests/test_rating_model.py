@@ -17,3 +17,8 @@ def large(spark):
 def test_tuning_takes_large_ids(large):
     tuned = recommend.als_tune(large, ranks=(2,), regs=(0.1,), iterations=2).collect()
     assert len(tuned) == 1 and tuned[0].rmse >= 0 and tuned[0].best
+
+
+def test_factors_carry_large_ids(large):
+    factors = {(r.kind, r.id) for r in recommend.factor_table(recommend.als_model(large)).collect()}
+    assert factors == {("user", u + FAR) for u in range(1, 13)} | {("product", p - FAR) for p in range(1, 9)}
