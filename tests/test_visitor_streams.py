@@ -37,3 +37,20 @@ def test_late_row_joins_two_sessions(spark, tmp_path):
         visitors.session_counts(spark, src, out, checkpoint, gap_ms=5000).awaitTermination()
     got = {(int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.events) for r in spark.read.parquet(out).collect()}
     assert got == {(1000, 1013, 3), (1100, 1105, 1)}
+
+
+def test_rows_arrive_in_order_in_several_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventlens.streaming.replay import replay
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(4000).select(F.col("id").alias("seq")).repartition(5)
+        done = type("Query", (), {"awaitTermination": lambda self: None})
+        replay({"src": (rows, F.col("seq"))}, lambda src: done(), str(tmp_path), 2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    src = os.path.join(tmp_path, "src")
+    found = spark.read.parquet(src).select("seq", "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").collect()
+    assert [r[0] for r in sorted(found, key=lambda r: r[1:])] == list(range(4000))
+    assert len({r.file_path for r in found}) > 2
