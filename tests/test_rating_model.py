@@ -22,3 +22,8 @@ def test_tuning_takes_large_ids(large):
 def test_factors_carry_large_ids(large):
     factors = {(r.kind, r.id) for r in recommend.factor_table(recommend.als_model(large)).collect()}
     assert factors == {("user", u + FAR) for u in range(1, 13)} | {("product", p - FAR) for p in range(1, 9)}
+
+
+def test_error_covers_ratings_with_large_ids(large):
+    fit = recommend.rating_rmse(recommend.als_model(large), large).first()
+    assert fit.n == large.count() and fit.rmse < 1
