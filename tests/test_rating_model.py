@@ -27,3 +27,9 @@ def test_factors_carry_large_ids(large):
 def test_error_covers_ratings_with_large_ids(large):
     fit = recommend.rating_rmse(recommend.als_model(large), large).first()
     assert fit.n == large.count() and fit.rmse < 1
+
+
+def test_users_with_large_ids_get_products(large):
+    found = recommend.user_recommendations(recommend.als_model(large)).collect()
+    assert {r.user_id for r in found} == {u + FAR for u in range(1, 13)}
+    assert {r.product_id for r in found} <= {p - FAR for p in range(1, 9)}
