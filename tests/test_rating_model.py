@@ -33,3 +33,9 @@ def test_users_with_large_ids_get_products(large):
     found = recommend.user_recommendations(recommend.als_model(large)).collect()
     assert {r.user_id for r in found} == {u + FAR for u in range(1, 13)}
     assert {r.product_id for r in found} <= {p - FAR for p in range(1, 9)}
+
+
+def test_similar_products_with_large_ids(large):
+    found = recommend.factor_similarity(recommend.factor_table(recommend.als_model(large)), min_sim=-2.0).collect()
+    ids = {p - FAR for p in range(1, 9)}
+    assert {(r.product_id, r.other_id) for r in found} == {(a, b) for a in ids for b in ids if a != b}
