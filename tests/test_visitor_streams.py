@@ -54,3 +54,15 @@ def test_rows_arrive_in_order_in_several_files(spark, tmp_path):
     found = spark.read.parquet(src).select("seq", "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").collect()
     assert [r[0] for r in sorted(found, key=lambda r: r[1:])] == list(range(4000))
     assert len({r.file_path for r in found}) > 2
+
+
+@pytest.fixture
+def many_files(spark):
+    """Small tables are written in several files, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_sessions_of_several_files(spark, sf0001, many_files):
+    assert_same(streams.session_counts(spark, sf0001), sf0001, behavior.SESSION_COUNTS_SQL)
