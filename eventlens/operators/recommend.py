@@ -235,7 +235,9 @@ def factor_similarity(factors: DataFrame, min_sim: float = 0.4, blocks: int = 16
     left = unit.select(F.col("id").alias("a"), F.col("u").alias("ua"), blk.alias("_ba"),
                        F.explode(others).alias("_bb"))
     right = unit.select(F.col("id").alias("b"), F.col("u").alias("ub"), blk.alias("_bb"))
-    joined = left.where(F.col("_ba") <= F.col("_bb")).join(right, "_bb").where(F.col("a") < F.col("b"))
+    # Pairs of two blocks meet once, whichever id is smaller; within a block each pair would meet twice.
+    joined = left.where(F.col("_ba") <= F.col("_bb")).join(right, "_bb") \
+        .where((F.col("_ba") < F.col("_bb")) | (F.col("a") < F.col("b")))
     dot = F.aggregate(F.zip_with("ua", "ub", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     pairs = joined.select("a", "b", dot.alias("score")).where(F.col("score") > min_sim)
     ranked = _rank_per_product(_mirror(pairs), None)
