@@ -66,3 +66,8 @@ def many_files(spark):
 
 def test_sessions_of_several_files(spark, sf0001, many_files):
     assert_same(streams.session_counts(spark, sf0001), sf0001, behavior.SESSION_COUNTS_SQL)
+
+
+def test_hourly_viewers_of_several_files(spark, sf0001, many_files):
+    hourly = lambda rows: sorted(map(tuple, rows.collect()))
+    assert hourly(streams.unique_visitors_hourly(spark, sf0001)) == hourly(behavior.unique_visitors_hourly(spark, sf0001))
