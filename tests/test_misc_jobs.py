@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventlens.functions.strings import java_string_hash
-from eventlens.operators import cells, sensors
+from eventlens.operators import cells, relational, sensors
 from eventlens.plans import behavior, recommend
 from eventlens.sources import files
 
@@ -167,3 +167,11 @@ def test_als_tune_laws(spark, sf0001):
     assert best.rmse == min(r.rmse for r in rows)
     again = {(r.rank, r.reg): r.rmse for r in recommend.als_tune(spark, sf0001).collect()}
     assert again == {(r.rank, r.reg): r.rmse for r in rows}
+
+
+def test_common_friends_are_found_without_a_shuffle_of_pairs(spark):
+    edges = [(1, 7), (1, 5), (1, 5), (2, 5), (2, 7), (2, 9), (3, 9), (3, 3), (4, None), (None, 5)]
+    found = relational.common_friends(spark.createDataFrame(edges, "person long, friend long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, [5, 7]), (2, 3, [9])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(person_a" not in plan
