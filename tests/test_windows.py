@@ -87,3 +87,17 @@ def test_payments_without_a_payee_are_totalled(spark):
     tx = spark.createDataFrame(rows, "transaction_id long, payee_id long, event_time_ms long, payment_amount decimal(18,2), seq long")
     got = sorted((r.transaction_id, r.payee_id, r.running_count, r.running_amount) for r in running_payee_totals(tx).collect())
     assert got == [(1, None, 1, 2), (2, 0, 1, 3), (3, None, 2, 2), (4, None, 3, 6)]
+
+
+def test_extremes_of_a_long_window_are_split_by_time(spark):
+    rnd = random.Random(8)
+    hist = [(rnd.choice([1, None]), rnd.randint(0, 100), rnd.choice([None, float(rnd.randint(1, 500))]), i) for i in range(200)]
+    df = spark.createDataFrame(hist, "k long, t long, x double, qid long")
+    for agg, extreme in (("MIN", min), ("MAX", max)):
+        found = trailing_aggregate(df, ["k"], "t", "x", 60, agg, range_width=7)
+        inside = lambda k, t: [x for k2, t2, x, _ in hist if k2 == k and t - 60 <= t2 <= t and x is not None]
+        assert {r.qid: r.value for r in found.collect()} == {q: extreme(inside(k, t), default=None) for k, t, _, q in hist}
+        # Only the extremes of whole ranges are ordered per block; rows are dealt by range too.
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        by_time = [line for line in plan.splitlines() if "Window [" in line and "_t#" in line]
+        assert by_time and all("_b#" in line for line in by_time)
