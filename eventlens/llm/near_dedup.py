@@ -5,7 +5,7 @@ inverted list holds the documents that keep one value. Pairs that meet in a
 list are estimated on the sketch of their union and then compared on their full
 shingle sets.
 
-Pairs of a list are compared on signatures first: one bit for each of 512
+Pairs of a list are compared on signatures first: one bit for each of 2048
 classes of hashes, set if the document has an odd number of them. Two
 signatures differ in no more bits than the sets do in shingles, so most pairs
 that only share a passage never leave the join.
@@ -37,7 +37,7 @@ SKETCH = 256
 # Of two similar documents' union sketch, at least this share is common: 0.75 less 4.5 standard deviations.
 SKETCH_SHARED = 0.63
 FREQUENCY_BUCKETS = 1 << 21
-SIGNATURE_WORDS = 8  # of 64 bits
+SIGNATURE_WORDS = 32  # of 64 bits
 SIGNATURE_BITS = SIGNATURE_WORDS * 64
 ROWS_PER_BATCH = 2048
 

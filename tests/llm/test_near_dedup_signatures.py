@@ -26,3 +26,9 @@ def test_similar_sets_agree_and_others_do_not(spark):
     similar = [_pair(rng, n, -(-6 * n // 7)) for n in sizes for _ in range(40)]  # 6/7 of each set is 3/4 of the union
     assert _agreeing(spark, similar) == len(similar)
     assert _agreeing(spark, [_pair(rng, n, n // 3) for n in sizes for _ in range(40)]) == 0
+
+
+def test_sets_just_below_the_limit_do_not_agree(spark):
+    rng = np.random.default_rng(6)
+    near_misses = [_pair(rng, n, round(0.81 * n)) for n in (390, 700) for _ in range(40)]  # 68 % of the union
+    assert _agreeing(spark, near_misses) == 0
