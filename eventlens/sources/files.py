@@ -31,7 +31,7 @@ def pack_small_files(spark: SparkSession, src: str, dst: str, files_per_task: in
     ``(path, content)``; the number of output files follows the number of
     input files instead of one file per input."""
     files = read_whole_files(spark, src)
-    n_files = len(files.inputFiles())
+    n_files = files.select("path").count()  # opens no file
     parts = max(1, -(-n_files // files_per_task))
     files.repartition(parts).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
