@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 BATCH_WORDS = 200
 BATCH_TEXTS = 500
 MARK = "\x01"
@@ -26,8 +26,9 @@ class WordTokenizer:
     their end. These two parts are words of their own to the model, and each
     ends in the only token that marks a word's end, so they are tokenized
     together and cut there. The others pass the whole tokenizer, with a control
-    character between them to cut at. The cache starts anew at ``CACHED_WORDS``
-    words, which bounds a worker's memory and changes no result.
+    character between them to cut at. Each time ``CACHED_WORDS`` words are known,
+    those not met again since the last time are forgotten, which bounds a
+    worker's memory and changes no result.
     """
 
     def __init__(self, path: str):
@@ -39,7 +40,7 @@ class WordTokenizer:
         if len(mark) != 1:
             raise ValueError(f"{path} has no single token for a control character")
         self._is_mark = np.arange(self._whole.get_vocab_size()) == mark[0]
-        self._parts = Tokenizer.from_file(path)
+        self._parts = Tokenizer(self._whole.model)  # shares the vocabulary's memory
         self._parts.normalizer = normalizers.Sequence([])
         self._parts.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(),
                                                              pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -47,6 +48,7 @@ class WordTokenizer:
         self._is_end = np.zeros(self._whole.get_vocab_size(), bool)
         self._is_end[[i for token, i in self._whole.get_vocab().items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         column = pa.array(words, pa.string())
@@ -84,9 +86,11 @@ class WordTokenizer:
         # Texts that begin or end in white space, and empty ones, give empty words.
         distinct = _joined(words.dictionary, " ").split(" ") if len(words) else []
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+            self._older, self._known = self._known, {}
         self._known[""] = b""
-        if unseen := [w for w in distinct if w not in self._known]:
+        unseen = [w for w in distinct if w not in self._known]
+        self._known.update((w, self._older[w]) for w in unseen if w in self._older)
+        if unseen := [w for w in unseen if w not in self._older]:
             self._learn(unseen)
         ids = list(map(self._known.__getitem__, distinct))
         pool = np.frombuffer(b"".join(ids), "<u4")
